@@ -1,0 +1,75 @@
+"""Fetching the catalogue collections from the web service.
+
+The fetch is a Spark job: a DataFrame of URLs is spread over tasks and each
+task fetches its URLs with Arrow-batched ``mapInPandas``. Every response is
+landed once as ``(collection, url, fetched_at, status, body, error)`` so that
+later stages re-read the landed bodies and never refetch. ``file://`` URLs are
+supported, which is how the fetch is tested without a server.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import urllib.error
+import urllib.request
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+# The service's collection paths, relative to its base URL.
+COLLECTIONS = {
+    "products": "products",
+    "users": "users",
+    "carts": "carts",
+    "categories": "products/categories",
+}
+
+FETCH_SCHEMA = (
+    "collection string, url string, fetched_at timestamp_ntz, status int, body string, error string"
+)
+
+
+def collection_urls(spark: SparkSession, base_url: str) -> DataFrame:
+    """One row per collection with its URL."""
+    base = base_url.rstrip("/")
+    rows = [(name, f"{base}/{path}") for name, path in COLLECTIONS.items()]
+    return spark.createDataFrame(rows, "collection string, url string")
+
+
+def fetch(urls: DataFrame, timeout: float = 30.0, retries: int = 2) -> DataFrame:
+    """Fetch every URL of ``urls`` (columns ``collection``, ``url``) in
+    parallel, one task per URL, with retries and a timeout. A failed request is
+    a row with a null body and the error text, never a silent gap."""
+    n = max(1, urls.rdd.getNumPartitions())
+
+    def run(batches):
+        for pdf in batches:
+            out = [_get(c, u, timeout, retries) for c, u in zip(pdf["collection"], pdf["url"])]
+            yield pd.DataFrame(out, columns=["collection", "url", "fetched_at", "status", "body", "error"])
+
+    spread = urls.repartition(max(n, 4), "url")
+    return spread.mapInPandas(run, FETCH_SCHEMA)
+
+
+def fetch_collections(spark: SparkSession, base_url: str, landing: str, **kw) -> DataFrame:
+    """Fetch the four collections and land the responses at ``landing``
+    (Parquet). Returns the landed table read back."""
+    fetched = fetch(collection_urls(spark, base_url), **kw)
+    fetched.write.mode("overwrite").parquet(landing)
+    return spark.read.parquet(landing)
+
+
+def _get(collection: str, url: str, timeout: float, retries: int):
+    fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    error = None
+    for _ in range(retries + 1):
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                status = getattr(resp, "status", None) or 200
+                return (collection, url, fetched_at, int(status),
+                        resp.read().decode("utf-8"), None)
+        except urllib.error.HTTPError as exc:
+            return (collection, url, fetched_at, int(exc.code), None, str(exc))
+        except (urllib.error.URLError, OSError, ValueError) as exc:
+            error = str(exc)
+    return (collection, url, fetched_at, None, None, error)
