@@ -19,7 +19,8 @@ TS = "snapshot_ts"
 
 
 def _staged(spark: SparkSession, feed_dir: str) -> Staged:
-    return Staged.from_feeds(Feeds.read(spark, feed_dir))
+    """Staging of the whole feed folder, pinned once per application."""
+    return wh._pinned_staging(spark, feed_dir)
 
 
 def insert_only_dim_category(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -178,3 +179,15 @@ def customers_with_null_fingerprint(spark: SparkSession, feed_dir: str) -> DataF
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c))
                                  for c in ["username", "password", "email", "phone"]])
     return cur.select("customer_id", "start_date", missing.alias("missing"))
+
+
+def calendar_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The type 0 date dimension over every day from the first to the last
+    cart date of the loaded headers (two scalars reach the driver)."""
+    from starloom.operators.dimensions import load_calendar
+    heads = wh.build(spark, feed_dir).warehouse.fact_cart
+    lo, hi = heads.agg(F.min("cart_date"), F.max("cart_date")).first()
+    if lo is None:
+        return spark.createDataFrame([], "date_id date, day smallint, month smallint, year smallint, "
+                                         "quarter smallint, is_weekend boolean")
+    return load_calendar(None, spark, lo, hi)

@@ -417,7 +417,8 @@ def product_price_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     which the product was observed."""
     feed = Feeds.read(spark, feed_dir).products.where(F.col("id").isNotNull())
     obs = feed.select("id", TS, "price").distinct()
-    w = Window.partitionBy("id").orderBy(TS, "price")
+    # Two prices in one snapshot are ordered by price, nulls last.
+    w = Window.partitionBy("id").orderBy(TS, F.col("price").asc_nulls_last())
     starts = ~F.col("price").eqNullSafe(F.lag("price").over(w)) | F.lag(TS).over(w).isNull()
     marked = obs.withColumn("_start", starts.cast("int"))
     marked = marked.withColumn("_period", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))

@@ -9,7 +9,18 @@ from __future__ import annotations
 from importlib import resources
 
 # Query name -> SQL file stating its result.
-FILES = {}
+FILES = {
+    "stage_products": "staged_products.sql",
+    "stage_users": "staged_users.sql",
+    "flatten_user_records": "flattened_user_records.sql",
+    "duplicate_feed_rows": "repeated_feed_rows.sql",
+    "disappeared_products": "disappeared_products.sql",
+    "cart_resends": "resent_carts.sql",
+    "insert_only_dim_category": "category_members.sql",
+    "assign_surrogate_keys": "product_keys_on_first_sight.sql",
+    "stage_categories": "staged_categories.sql",
+    "product_price_history": "product_price_periods.sql",
+}
 
 
 def text(file: str) -> str:

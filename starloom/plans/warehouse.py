@@ -233,19 +233,33 @@ def build(spark: SparkSession, feed_dir: str, new_carts_only: bool = False) -> A
         other = _BUILDS.get((key[0], feed_dir, not new_carts_only))
     if other is not None:
         # Dimensions and headers do not depend on the item mode.
-        staged = Staged.from_feeds(Feeds.read(spark, feed_dir))
+        staged = _pinned_staging(spark, feed_dir)
         wh = other.warehouse
         items = pin(load_items(staged.carts.withColumnRenamed(TS, RUN), wh.fact_cart,
                                other.product_history, None, new_carts_only)
                     .select(*schemas.columns(schemas.FACT_CART_ITEM)))
         applied = replace(other, warehouse=replace(wh, fact_cart_item=items), new_items=items)
     else:
-        applied = apply_runs(Staged.from_feeds(Feeds.read(spark, feed_dir)), None, new_carts_only)
+        applied = apply_runs(_pinned_staging(spark, feed_dir), None, new_carts_only)
     with _LOCK:
         _BUILDS[key] = applied
     return applied
 
 
+def _pinned_staging(spark: SparkSession, feed_dir: str) -> Staged:
+    """Staging of a whole feed folder with the cart lines pinned, so their
+    JSON is parsed once for the header and item loads."""
+    key = ("staging", spark.sparkContext.applicationId, feed_dir)
+    with _LOCK:
+        if key in _BUILDS:
+            return _BUILDS[key]
+    staged = Staged.from_feeds(Feeds.read(spark, feed_dir))
+    staged = replace(staged, carts=pin(staged.carts), products=pin(staged.products), users=pin(staged.users))
+    with _LOCK:
+        _BUILDS[key] = staged
+    return staged
+
+
 # ---------------------------------------------- surrogate keys on first sight
 
 def issue_keys(source: DataFrame, key: str, existing: DataFrame | None, sk: str = "sk",
