@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from starloom.plans import loads, reports, staging
-from starloom.plans import sql as reference_sql
+from starloom.plans import sql as expected_sql
 
 QUERIES = {
     "stage_products": staging.stage_products,
@@ -47,5 +47,5 @@ def test_query_matches_sql(spark, data_dir, scale, name):
     feed_dir = f"{data_dir}/{scale}"
     df = QUERIES[name](spark, feed_dir)
     got = Counter(tuple(norm(v) for v in r) for r in df.collect())
-    want = duck_rows(feed_dir, reference_sql.by_query()[name], df.columns)
+    want = duck_rows(feed_dir, expected_sql.by_query()[name], df.columns)
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
