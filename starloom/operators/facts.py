@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import assign_keys, first_per_key, max_key, valid_at
+from starloom.operators.keys import assign_keys, first_per_key, max_key, salted_join, valid_at
 
 RUN = "run"
 PRICE = "decimal(18,4)"
@@ -54,11 +54,11 @@ def load_headers(headers: DataFrame, existing: DataFrame | None, customers: Data
         candidates = candidates.join(loaded, "cart_id_text", "left_anti")
     firsts = first_per_key(candidates, ["cart_id_text"], [RUN])
     versions = customers.select("customer_id", "customer_sk", "start_date", "end_date")
-    joined = firsts.join(
-        versions,
-        (F.col("user_id").cast("string") == F.col("customer_id"))
-        & valid_at(F.col(RUN), F.col("start_date"), F.col("end_date")),
-        "left")
+    # One shared account can own a large share of all carts: its headers are
+    # salted across tasks instead of landing in one join partition.
+    joined = salted_join(
+        firsts.withColumn("_uid", F.col("user_id").cast("string")), versions, "_uid", "customer_id",
+        "left", valid_at(F.col(RUN), F.col("start_date"), F.col("end_date"))).drop("_uid")
     new = joined.select(
         F.col("cart_id_text").alias("cart_id"), "customer_sk", "cart_date",
         F.col("total_items").cast("int").alias("total_items"),

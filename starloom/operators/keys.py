@@ -75,3 +75,36 @@ def first_per_key(df: DataFrame, keys: list[str], order_by: list[str],
 def valid_at(ts: Column, start: Column, end: Column) -> Column:
     """``start <= ts < end``, with a null ``end`` meaning open-ended."""
     return (start <= ts) & (end.isNull() | (ts < end))
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Values of ``key`` held by at least ``share`` of the rows. At most
+    ``1 / share`` values qualify, so the list is bounded whatever the data
+    size; the counts combine map-side."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col("_n") >= F.lit(share * total)).select(key).collect()]
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
+                condition: Column | None = None, share: float = 0.01, salts: int = 32) -> DataFrame:
+    """Equi-join ``big.big_key = small.small_key`` (plus ``condition``) in
+    which rows of hot keys are spread over ``salts`` tasks: each hot row of
+    ``big`` gets a random salt, and the ``small`` rows of hot keys are
+    replicated once per salt, so no single task receives a hot key's rows.
+    Cold keys keep salt 0 and join as usual. The result does not depend on
+    the salts drawn, so a retried task gives the same rows."""
+    hot = hot_keys(big, big_key, share)
+    if not hot:
+        cond = F.col(big_key) == F.col(small_key)
+        return big.join(small, cond if condition is None else cond & condition, how)
+    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_small = F.col(small_key).isin(hot)
+    b = big.withColumn("_salt", F.when(is_hot_big, (F.rand() * salts).cast("int")).otherwise(F.lit(0)))
+    s = small.withColumn("_salt_s", F.explode(
+        F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    cond = (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_salt_s"))
+    joined = b.join(s, cond if condition is None else cond & condition, how)
+    return joined.drop("_salt", "_salt_s")

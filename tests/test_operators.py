@@ -96,3 +96,14 @@ def test_calendar(spark):
     second = load_calendar(first, spark, dt.date(2024, 3, 1), dt.date(2024, 3, 5))
     assert second.count() == 7
     assert date_spine(spark, dt.date(2024, 3, 5), dt.date(2024, 3, 1)).count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from starloom.operators.keys import salted_join
+    # Made-up owners: key 1 holds most rows, key 9 has no match.
+    big = spark.createDataFrame([(i, 1 if i % 10 else (i % 7) + 2) for i in range(500)] + [(999, 9)],
+                                "row int, k int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (1, "a2")], "kk int, v string")
+    got = salted_join(big, small, "k", "kk", "left", share=0.05, salts=8)
+    want = big.join(small, big.k == small.kk, "left")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
