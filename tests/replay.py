@@ -116,6 +116,7 @@ def replay(feed_dir, new_carts_only=False):
         for r in rows:
             by_snap[r["snapshot_ts"]][name].append(r)
     categories, customers, products, headers, items = {}, [], {}, {}, []
+    customer_status, product_status = [], []
     for s in sorted(by_snap):
         staged_p = [r for r in distinct(by_snap[s]["p"]) if r["id"] is not None]
         staged_u = [r for r in distinct(by_snap[s]["u"]) if r["id"] is not None]
@@ -139,12 +140,16 @@ def replay(feed_dir, new_carts_only=False):
                 cid = str(u["id"])
                 a = customer_attrs(u)
                 cur = [v for v in customers if v["customer_id"] == cid and v["is_current"]]
+                status = "unchanged"
                 if not cur:
                     opened.append((cid, a))
+                    status = "new"
                 elif cur[0]["data_hash"] is not None and a["data_hash"] is not None \
                         and cur[0]["data_hash"] != a["data_hash"]:
                     cur[0]["end_date"], cur[0]["is_current"] = s, False
                     opened.append((cid, a))
+                    status = "changed"
+                customer_status.append((s, cid, status, a["data_hash"] is None))
             nxt = max([v["customer_sk"] for v in customers], default=0)
             for cid, a in sorted(opened, key=lambda x: x[0]):
                 nxt += 1
@@ -158,6 +163,7 @@ def replay(feed_dir, new_carts_only=False):
             inserted = []
             for p in staged_p:
                 if p["category"] is None or norm(p["category"]) not in categories:
+                    product_status.append((s, p["id"], "skipped"))
                     continue
                 h = None
                 if p["title"] is not None and p["price"] is not None:
@@ -170,9 +176,13 @@ def replay(feed_dir, new_carts_only=False):
                 old = products.get(p["id"])
                 if old is None:
                     inserted.append((p["id"], attrs))
+                    product_status.append((s, p["id"], "inserted"))
                 elif old["data_hash"] != h:
                     old.update(attrs)
                     old["updated_at"] = s
+                    product_status.append((s, p["id"], "overwritten"))
+                else:
+                    product_status.append((s, p["id"], "unchanged"))
             nxt = max([v["product_sk"] for v in products.values()], default=0)
             for pid, attrs in sorted(inserted, key=lambda x: x[0]):
                 nxt += 1
@@ -221,4 +231,5 @@ def replay(feed_dir, new_carts_only=False):
                               cart_id=ln["cart_id"], product_id=ln["product_id"], quantity=ln["quantity"],
                               price=price, total=total, created_at=s))
     return dict(dim_category=list(categories.values()), dim_customer=customers,
-                dim_product=list(products.values()), fact_cart=list(headers.values()), fact_cart_item=items)
+                dim_product=list(products.values()), fact_cart=list(headers.values()), fact_cart_item=items,
+                customer_status=customer_status, product_status=product_status)

@@ -42,3 +42,15 @@ def test_build_matches_replay(spark, data_dir, scale, new_only):
 def test_item_keys_unique(spark, data_dir):
     items = wh.build(spark, f"{data_dir}/sf0.001").warehouse.fact_cart_item
     assert items.select("cart_item_sk").distinct().count() == items.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_change_classification_matches_replay(spark, data_dir, scale):
+    feed_dir = f"{data_dir}/{scale}"
+    expected = replay(feed_dir)
+    built = wh.build(spark, feed_dir)
+    got_c = Counter(tuple(r) for r in built.customer_changes.select(
+        "snapshot_ts", "customer_id", "status", "null_hash").collect())
+    assert got_c == Counter(expected["customer_status"])
+    got_p = Counter(tuple(r) for r in built.product_changes.select("snapshot_ts", "id", "status").collect())
+    assert got_p == Counter(expected["product_status"])
