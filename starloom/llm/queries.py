@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import idplanes, language, packing, rules
+from starloom.llm import idplanes, language, neighbours, packing, rules, warc
 from starloom.llm.ngramjoin import Similarity, near_duplicates
 from starloom.session import scratch_path
 
@@ -59,3 +59,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     found = packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
     return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                         "offset")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, repeated payloads as revisits, and read
+    the archives back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type", "refers_to")
