@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import idplanes, language, neighbours, packing, rules, warc
+from starloom.llm import disclosure, idplanes, language, licences, neighbours, packing, pieces, rules, warc
 from starloom.llm.ngramjoin import Similarity, near_duplicates
 from starloom.session import scratch_path
 
@@ -74,3 +74,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data, and of terms that reveal it, in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = disclosure.find(docs, disclosure.disclosing_terms(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def recognised_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences under which every document says it stands."""
+    return licences.recognise(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document in pieces and decode it again: how many pieces it
+    takes, their checksum, and whether the text came back."""
+    model = _tokenizer("piece_bpe_32k.model")
+    rows = (_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("ids", pieces.encode(F.col("text"), model)))
+    return rows.select("doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
+                       (pieces.decode(F.col("ids"), model) == F.col("text")).alias("same"))
