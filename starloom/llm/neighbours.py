@@ -22,13 +22,15 @@ from starloom.llm.storage import sized, stored
 @dataclass(frozen=True)
 class Forest:
     """``sample``: vectors that the trees are fitted on, at most; ``leaf``: those of
-    them in a leaf, at most; ``leaves``: leaves that a query visits over all trees;
-    ``block``: vectors of one leaf that a task compares at once, about."""
+    them in a leaf, at most; ``share``: part of all trees' leaves that a query
+    visits, one for each tree at least; ``block``: vectors of one leaf that a task
+    compares at once, about. Vectors without clusters need a large share: with the
+    defaults, 64 random dimensions are found with a recall above 0.9."""
 
     trees: int = 12
     sample: int = 20_000
-    leaf: int = 64
-    leaves: int = 60
+    leaf: int = 256
+    share: float = 0.08
     block: int = 20_000
     seed: int = 7
 
@@ -153,8 +155,10 @@ def search(vectors: DataFrame, is_query, k: int = 5, like: Forest = Forest(), ve
         leaves = [leaf_of(t, points) for t in trees]
         return (np.repeat(np.arange(len(trees)), len(points)), np.concatenate(leaves), np.tile(np.arange(len(points)), len(trees)))
 
+    leaves = max(like.trees, int(like.share * sum(len(t.normals) + 1 for t in trees)))
+
     def to_visit(points):
-        visits = [(*leaf, i) for i, p in enumerate(points) for leaf in nearest_leaves(trees, p, like.leaves)]
+        visits = [(*leaf, i) for i, p in enumerate(points) for leaf in nearest_leaves(trees, p, leaves)]
         return tuple(np.array(visits).T)
 
     schema = f"_tree int, _leaf int, _id bigint, _v {rows.schema['_v'].dataType.simpleString()}"

@@ -76,7 +76,7 @@ class PieceModel:
         """Ids of words of one length."""
         size = len(words[0])
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), size)
-        prefix, power = _prefix_hashes(mix(codes.astype(np.uint64))), np.uint64(1)
+        prefix, power = _prefix_hashes(mix(codes.astype(np.uint64))), np.ones(1, np.uint64)
         longest = min(self.longest, size)
         score = np.full((longest, len(words), size + 1), -np.inf)
         piece = np.full((longest, len(words), size + 1), -1, np.int32)

@@ -46,7 +46,7 @@ def test_neighbours(spark):
                                   "vec_id long, embedding array<float>, rank int")
     asks = F.col("vec_id") % 50 == 0
     got = {}
-    for r in search(table, asks, like=Forest(trees=8, sample=1000, leaf=40, leaves=30, block=50)).orderBy("query_id", "rank").collect():
+    for r in search(table, asks, like=Forest(trees=8, sample=1000, leaf=40, share=0.1, block=50)).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["vec_id"])
     assert sorted(got) == list(range(0, 3000, 50))
     hits = sum(len(set(found) & set(nearest(rows, q, 5))) for q, found in got.items())
