@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import sized
+from starloom.llm.storage import in_small_batches, sized
 from starloom.llm.tokens import encoder
 
 
@@ -101,7 +101,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, doc_i
         if parts:
             yield chunk()
 
-    (docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
+    (in_small_batches(docs).select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
          .repartitionByRange("_doc").sortWithinPartitions("_doc", "_text")
          .mapInArrow(chunks, "part int, before bigint, n_ids bigint, width int, "
                              f"doc_ids array<{id_type.simpleString()}>, lengths array<bigint>, plane_sizes array<int>, "

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import in_small_batches
 from starloom.llm.textarrays import BLOCK_BYTES, mix
 
 UNDETERMINED = "und"
@@ -100,7 +101,7 @@ def fit_profiles(docs: DataFrame, text: str = "text", language: str = "lang", do
     ``per_language`` texts of each are read, chosen by a hash of their id (all, if
     there are fewer); rows without text or language teach nothing. The languages
     and their profiles are all that reaches the driver."""
-    labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
+    labelled = in_small_batches(docs).where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(doc_id).alias("at"))
     rows = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not rows:
@@ -163,6 +164,6 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
                                              ["lang_pred", "score"])
     predicted = F.arrow_udf(predict, "struct<lang_pred:string,score:double>")
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*others, predicted(F.col(text)).alias("_found")).select(
+    return in_small_batches(docs).select(*others, predicted(F.col(text)).alias("_found")).select(
         *others, F.col("_found.lang_pred").alias("lang_pred"), F.col("_found.score").alias("score"))
 

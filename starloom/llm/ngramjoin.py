@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.storage import sized, stored
+from starloom.llm.storage import in_small_batches, sized, stored
 from starloom.llm.textarrays import mix, shingle_sets
 
 _SETS = "_row_id {id}, _n bigint, _key bigint, _first int, _need int, _tokens array<bigint>"
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), doc_id: st
     An empty table gives an empty result. Sets are told apart by 64-bit hashes.
     ``block_shingles`` bounds what one task joins at once."""
     id_type = docs.schema[doc_id].dataType.simpleString()
-    read = docs.select(F.col(doc_id).alias("_row_id"), F.col(text).alias("text"))
+    read = in_small_batches(docs).select(F.col(doc_id).alias("_row_id"), F.col(text).alias("text"))
     sets = stored(read.mapInArrow(_prefixes(like), _SETS.format(id=id_type)), "sets")
     clusters = _candidates(sets, like)
     # One document stands for each set.

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import sized, stored
+from starloom.llm.storage import in_small_batches, sized, stored
 from starloom.llm.tokens import encoder
 
 # A source with less than this share of the tokens, or of four tokens a window,
@@ -151,7 +151,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, doc_id:
                  pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
                 ["_part", "_doc", "_source", "_before", "_count", "_ids"])
 
-    encoded = stored(docs.select(F.col(doc_id).alias("_doc"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"),
+    encoded = stored(in_small_batches(docs).select(F.col(doc_id).alias("_doc"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"),
                                  F.col(text).alias("_text"))
                      .mapInArrow(encode, f"_part int, _doc {id_type}, _source string, _before bigint, _count bigint, _ids binary"),
                      "encoded")

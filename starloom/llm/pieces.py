@@ -32,7 +32,7 @@ _OWN = "\U0010ffff"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+|\n[^{_SPACE}\n]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _KEPT_WORDS = 1 << 18
-_PORTION = 1 << 19  # characters whose words are searched together
+_PORTION = 1 << 18  # characters whose words are searched together
 _CELLS = 1 << 20
 
 

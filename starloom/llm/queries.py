@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm import disclosure, idplanes, language, licences, neighbours, packing, pieces, rules, warc
 from starloom.llm.ngramjoin import Similarity, near_duplicates
+from starloom.llm.storage import in_small_batches
 from starloom.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def _tokenizer(name: str) -> str:

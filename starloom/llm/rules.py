@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import in_small_batches
 from starloom.llm.textarrays import Block, blocks, mix, windows
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals",
@@ -120,7 +121,7 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     more in the text, ``n_dup_lines`` lines equal to an earlier one."""
     others = [c for c in docs.columns if c not in (*MEASURES, "failed")]
     measure = F.arrow_udf(_measures, "struct<" + ",".join(f"{m}:bigint" for m in MEASURES) + ">")
-    measured = docs.select(*others, measure(F.col(text)).alias("_measures"))
+    measured = in_small_batches(docs).select(*others, measure(F.col(text)).alias("_measures"))
     measured = measured.select(*others, *[F.col(f"_measures.{m}").alias(m) for m in MEASURES])
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, rule in RULES.values()]
     failed = bits[0]

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Texts are taken in blocks of about this many bytes, so that memory follows
 # the block (or a single longer text), not the Arrow batch.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1

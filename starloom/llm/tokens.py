@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -21,14 +22,14 @@ _MARKS = ".,;:!?|"
 
 
 class _Spelling(dict):
-    """By code point: how a pre-tokenizer spells the character inside a word."""
+    """By code point: how a tokenizer normalises and spells a letter of a word."""
 
-    def __init__(self, split):
+    def __init__(self, prepare, split):
         super().__init__()
-        self._split = split
+        self._prepare, self._split = prepare, split
 
     def __missing__(self, point: int) -> str:
-        self[point] = "".join(piece for piece, _ in self._split(chr(point)))
+        self[point] = "".join(piece for piece, _ in self._split(self._prepare(chr(point))))
         return self[point]
 
 
@@ -45,7 +46,7 @@ class TextEncoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._prepare = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
         self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = _Spelling(self._split)
+        self._spelling = _Spelling(self._prepare, self._split)
         self._model = self._tokenizer.model
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
@@ -56,10 +57,10 @@ class TextEncoder(dict):
         if word and word != chunk and word[-1].isalpha():
             ids = self[word] + self[chunk[len(word):]]
         else:
-            text = self._prepare(chunk)
-            # A word of letters is one piece; others are left to the pre-tokenizer.
-            pieces = ([text.translate(self._spelling)] if text.lstrip(" ").isalpha()
-                      else [piece for piece, _ in self._split(text)])
+            # A word of composed letters is one piece, and each letter is normalised by
+            # itself; all else is left to the tokenizer.
+            plain = chunk.lstrip(" ").isalpha() and unicodedata.is_normalized("NFC", chunk)
+            pieces = [chunk.translate(self._spelling)] if plain else [p for p, _ in self._split(self._prepare(chunk))]
             ids = array(self.dtype.char, [t.id for piece in pieces for t in self._model.tokenize(piece)]).tobytes()
         if len(self) < _KEPT_CHUNKS and len(chunk) <= _LONGEST_KEPT:
             self[chunk] = ids
