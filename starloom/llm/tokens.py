@@ -59,7 +59,7 @@ class TextEncoder(dict):
         else:
             # A word of composed letters is one piece, and each letter is normalised by
             # itself; all else is left to the tokenizer.
-            plain = chunk.lstrip(" ").isalpha() and unicodedata.is_normalized("NFC", chunk)
+            plain = chunk.lower().lstrip(" ").isalpha() and unicodedata.is_normalized("NFC", chunk)
             pieces = [chunk.translate(self._spelling)] if plain else [p for p, _ in self._split(self._prepare(chunk))]
             ids = array(self.dtype.char, [t.id for piece in pieces for t in self._model.tokenize(piece)]).tobytes()
         if len(self) < _KEPT_CHUNKS and len(chunk) <= _LONGEST_KEPT:
