@@ -41,3 +41,15 @@ def calendar_parts(d) -> dict[str, Column]:
         "quarter": F.quarter(day).cast("smallint"),
         "is_weekend": is_weekend(day),
     }
+
+
+def instant(value) -> Column:
+    """A ``datetime`` as a literal without zone. A plain literal would be zoned and
+    shift with the time zone of the machine when compared with feed times."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def date_key(d) -> Column:
+    """Year, month and day as one number, such as 20260105."""
+    day = F.col(d) if isinstance(d, str) else d
+    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

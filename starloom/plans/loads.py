@@ -7,13 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import schemas
 from starloom.functions import normalize_key
+from starloom.functions.time import calendar_parts, date_key, instant
 from starloom.operators.dimensions import RUN
 from starloom.operators.facts import cart_totals as totals_of
 from starloom.operators.facts import first_header
 from starloom.plans import warehouse as wh
 from starloom.plans.staging import Staged, stage_product_rows, stage_user_rows
-from starloom.sources.feeds import Feeds
+from starloom.session import pin
+from starloom.sources.feeds import Feeds, read_feed
 
 TS = "snapshot_ts"
 
@@ -23,27 +26,42 @@ def _staged(spark: SparkSession, feed_dir: str) -> Staged:
     return wh._pinned_staging(spark, feed_dir)
 
 
+def _products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return stage_product_rows(read_feed(spark, feed_dir, "product_feed"))
+
+
+def _product_load(spark: SparkSession, feed_dir: str):
+    """The category dimension, the product load and its changes."""
+    staged = _products(spark, feed_dir)
+    categories = pin(wh.category_dimension(staged, None))
+    result, changes, _ = wh.product_dimension(staged, categories, None)
+    return categories, result, changes.select(F.col(RUN).alias(TS), F.col("product_id").alias("id"), "status")
+
+
+def _customer_load(spark: SparkSession, feed_dir: str, null_safe: bool = False):
+    users = stage_user_rows(read_feed(spark, feed_dir, "user_feed"))
+    return wh.customer_dimension(users, None, null_safe)[0]
+
+
 def insert_only_dim_category(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The category dimension after all runs."""
-    return wh.build(spark, feed_dir).warehouse.dim_category
+    return wh.category_dimension(_products(spark, feed_dir), None)
 
 
 def scd1_dim_product(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The type 1 product dimension after all runs."""
-    return wh.build(spark, feed_dir).warehouse.dim_product
+    return _product_load(spark, feed_dir)[1].dimension.select(*schemas.columns(schemas.DIM_PRODUCT))
 
 
 def scd2_dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The type 2 customer dimension after all runs."""
-    return wh.build(spark, feed_dir).warehouse.dim_customer
+    return _customer_load(spark, feed_dir).dimension
 
 
 def scd2_dim_customer_null_safe(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The type 2 customer dimension with the null-safe fingerprint, so a
     value turning null or from null also opens a version."""
-    users = stage_user_rows(Feeds.read(spark, feed_dir).users)
-    result, _ = wh.customer_dimension(users, None, null_safe=True)
-    return result.dimension
+    return _customer_load(spark, feed_dir, null_safe=True).dimension
 
 
 def assign_surrogate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -100,22 +118,23 @@ def load_fact_cart_item_new_only(spark: SparkSession, feed_dir: str) -> DataFram
 
 def classify_customer_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each staged customer per run: new, changed or unchanged."""
-    return wh.build(spark, feed_dir).customer_changes
+    return _customer_load(spark, feed_dir).changes.select(
+        F.col(RUN).alias(TS), "customer_id", "status", F.col("null_fingerprint").alias("null_hash"))
 
 
 def classify_product_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each staged product per run: inserted, overwritten, unchanged or skipped."""
-    return wh.build(spark, feed_dir).product_changes
+    return _product_load(spark, feed_dir)[2]
 
 
 def new_categories_per_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per run and distinct category spelling: its match key, the member it
     maps to, and whether the run created that member."""
-    staged = _staged(spark, feed_dir)
-    dim = wh.build(spark, feed_dir).warehouse.dim_category
+    staged = _products(spark, feed_dir)
+    dim = wh.category_dimension(staged, None)
     members = dim.select(normalize_key("category_name").alias("norm_name"),
                          F.col("category_name").alias("member_name"), "created_at")
-    spellings = (staged.products.where(F.col("category").isNotNull())
+    spellings = (staged.where(F.col("category").isNotNull())
                  .select(TS, "category").distinct()
                  .withColumn("norm_name", normalize_key("category")))
     joined = spellings.join(members, "norm_name", "left")
@@ -125,16 +144,11 @@ def new_categories_per_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame
 
 def unmatched_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Staged products the product load skipped for a null or unknown category."""
-    staged = _staged(spark, feed_dir)
-    changes = wh.build(spark, feed_dir).product_changes.where(F.col("status") == "skipped")
-    cats = staged.products.select(TS, "id", "category").distinct()
+    changes = _product_load(spark, feed_dir)[2].where(F.col("status") == "skipped")
+    cats = _products(spark, feed_dir).select(TS, "id", "category").distinct()
     return changes.join(cats, [TS, "id"]).select(TS, "id", "category").distinct()
 
 
-def refresh_counts(applied: wh.Applied) -> DataFrame:
-    return wh.row_counts(applied.warehouse)
-
-
 def check_unique(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Key violations of the refreshed warehouse (none when correct)."""
     return wh.unique_violations(wh.build(spark, feed_dir).warehouse)
@@ -147,7 +161,7 @@ def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def current_customer_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The current version of every customer."""
-    dim = wh.build(spark, feed_dir).warehouse.dim_customer
+    dim = _customer_load(spark, feed_dir).dimension
     return dim.where("is_current").select("customer_id", "customer_sk", "full_name", "email", "phone",
                                           "full_address", "start_date", "data_hash")
 
@@ -155,10 +169,10 @@ def current_customer_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
 def customer_version_as_of(spark: SparkSession, feed_dir: str, at=None) -> DataFrame:
     """Each customer's version valid at instant ``at`` (default: the latest
     snapshot of the user feed)."""
-    dim = wh.build(spark, feed_dir).warehouse.dim_customer
+    dim = _customer_load(spark, feed_dir).dimension
     if at is None:
-        at = Feeds.read(spark, feed_dir).users.agg(F.max(TS)).first()[0]
-    t = F.lit(at).cast("timestamp_ntz")
+        at = read_feed(spark, feed_dir, "user_feed").agg(F.max(TS)).first()[0]
+    t = instant(at)
     valid = (F.col("start_date") <= t) & (F.col("end_date").isNull() | (t < F.col("end_date")))
     return dim.where(valid).select("customer_id", "customer_sk", "email", "phone", "full_address",
                                    "start_date", "end_date")
@@ -166,7 +180,7 @@ def customer_version_as_of(spark: SparkSession, feed_dir: str, at=None) -> DataF
 
 def customer_version_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Versions per customer with the first and last version start."""
-    dim = wh.build(spark, feed_dir).warehouse.dim_customer
+    dim = _customer_load(spark, feed_dir).dimension
     return dim.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"), F.min("start_date").alias("first_start"),
         F.max("start_date").alias("last_start"))
@@ -174,7 +188,7 @@ def customer_version_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def customers_with_null_fingerprint(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Current versions with a null fingerprint and the fields that made it null."""
-    dim = wh.build(spark, feed_dir).warehouse.dim_customer
+    dim = _customer_load(spark, feed_dir).dimension
     cur = dim.where(F.col("is_current") & F.col("data_hash").isNull())
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c))
                                  for c in ["username", "password", "email", "phone"]])
@@ -191,3 +205,16 @@ def calendar_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:
         return spark.createDataFrame([], "date_id date, day smallint, month smallint, year smallint, "
                                          "quarter smallint, is_weekend boolean")
     return load_calendar(None, spark, lo, hi)
+
+
+def calendar_week_and_key(spark: SparkSession, feed_dir: str, start=None, end=None) -> DataFrame:
+    """The date dimension with the ISO week and the integer date key, one row per
+    day from ``start`` to ``end`` (default: the first and last loaded cart date)."""
+    if start is None or end is None:
+        first, last = wh.build(spark, feed_dir).warehouse.fact_cart.agg(F.min("cart_date"), F.max("cart_date")).first()
+        start, end = start or first, end or last
+    none = start is None or end is None or start > end
+    bounds = F.sequence(F.lit(start or end).cast("date"), F.lit(end or start).cast("date"))
+    days = spark.range(0 if none else 1).select(F.explode(bounds).alias("date_id"))
+    return days.select("date_id", date_key("date_id").alias("date_sk"),
+                       *[c.alias(n) for n, c in calendar_parts("date_id").items()], F.weekofyear("date_id").alias("week"))

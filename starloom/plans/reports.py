@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.time import instant
 from starloom.functions import calendar_parts, is_weekend
 from starloom.operators.keys import first_per_key
 from starloom.operators.sequence import previous_in_group, top_k_with_ties
@@ -217,7 +218,7 @@ def header_item_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     return joined.select(
         "cart_id", F.col("total_items").alias("header_items"), F.col("total_value").alias("header_value"),
         F.coalesce("item_rows", F.lit(0)).cast("bigint").alias("item_rows"),
-        F.col("item_units"), value.alias("item_value"),
+        F.coalesce("item_units", F.lit(0)).cast("bigint").alias("item_units"), value.alias("item_value"),
         (value - F.col("total_value")).cast(AMOUNT).alias("value_gap"))
 
 
@@ -408,17 +409,17 @@ def disappeared_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     latest = feed.agg(F.max(TS)).first()[0]
     per = feed.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.max(TS).alias("last_seen"), F.count_distinct(TS).alias("snapshots"))
-    return per.where(F.col("last_seen") < F.lit(latest))
+    return per.where(F.col("last_seen") < instant(latest))
 
 
 def product_price_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Price periods per product: runs of consecutive observations with the
-    same price (null equal to null). Windows hold one row per snapshot in
-    which the product was observed."""
+    same price (null equal to null). If one snapshot holds several prices of a
+    product, the lowest counts. Windows hold one row per snapshot in which the
+    product was observed."""
     feed = Feeds.read(spark, feed_dir).products.where(F.col("id").isNotNull())
-    obs = feed.select("id", TS, "price").distinct()
-    # Two prices in one snapshot are ordered by price, nulls last.
-    w = Window.partitionBy("id").orderBy(TS, F.col("price").asc_nulls_last())
+    obs = feed.groupBy("id", TS).agg(F.min("price").alias("price"))
+    w = Window.partitionBy("id").orderBy(TS)
     starts = ~F.col("price").eqNullSafe(F.lag("price").over(w)) | F.lag(TS).over(w).isNull()
     marked = obs.withColumn("_start", starts.cast("int"))
     marked = marked.withColumn("_period", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -439,7 +440,7 @@ def product_snapshot_diff(spark: SparkSession, feed_dir: str) -> DataFrame:
     prev = (sets.join(nexts, TS).where(F.col("_next").isNotNull())
             .select(F.col("_next").alias(TS), "id", F.col("_set").alias("_prev")))
     firsts = snaps.agg(F.min(TS)).first()[0]
-    cur = sets.where(F.col(TS) > F.lit(firsts))
+    cur = sets.where(F.col(TS) > instant(firsts))
     joined = cur.join(prev, [TS, "id"], "full")
     change = (F.when(F.col("_prev").isNull(), F.lit("added"))
                .when(F.col("_set").isNull(), F.lit("removed"))

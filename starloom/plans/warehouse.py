@@ -10,7 +10,7 @@ warehouse built from a whole feed folder (:func:`build`).
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from starloom.operators.facts import cart_totals, first_header, load_headers, lo
 from starloom.operators.keys import assign_keys, max_key
 from starloom.plans.staging import Staged
 from starloom.session import pin
-from starloom.sources.feeds import Feeds
+from starloom.sources.feeds import FEED_NAMES, Feeds, feed_path
 
 TS = "snapshot_ts"
 
@@ -63,7 +63,6 @@ class Applied:
     customer_changes: DataFrame   # snapshot_ts, customer_id, status, null_hash
     product_history: DataFrame    # product states with validity intervals
     failed_runs: DataFrame        # snapshot_ts, table: runs a conflict made fail
-    extras: dict = field(default_factory=dict)
 
 
 # -------------------------------------------------------------- dimensions
@@ -222,15 +221,24 @@ _BUILDS: dict = {}
 _LOCK = threading.Lock()
 
 
+def _stamp(spark: SparkSession, feed_dir: str) -> tuple:
+    """The folder with the rows and last change of each feed, so that new files are
+    seen. Reads no column."""
+    changed = [spark.read.parquet(feed_path(feed_dir, n)).agg(
+        F.count(F.lit(1)), F.max("_metadata.file_modification_time").cast("string")).first() for n in FEED_NAMES]
+    return feed_dir, tuple(tuple(r) for r in changed)
+
+
 def build(spark: SparkSession, feed_dir: str, new_carts_only: bool = False) -> Applied:
     """The warehouse after applying every snapshot of the feeds in
     ``feed_dir``, from an empty start. Pinned tables are reused by later
-    calls in the same application with the same arguments."""
-    key = (spark.sparkContext.applicationId, feed_dir, new_carts_only)
+    calls in the same application while the feed files stay the same."""
+    stamp = _stamp(spark, feed_dir)
+    key = (spark.sparkContext.applicationId, stamp, new_carts_only)
     with _LOCK:
         if key in _BUILDS:
             return _BUILDS[key]
-        other = _BUILDS.get((key[0], feed_dir, not new_carts_only))
+        other = _BUILDS.get((key[0], stamp, not new_carts_only))
     if other is not None:
         # Dimensions and headers do not depend on the item mode.
         staged = _pinned_staging(spark, feed_dir)
@@ -249,7 +257,7 @@ def build(spark: SparkSession, feed_dir: str, new_carts_only: bool = False) -> A
 def _pinned_staging(spark: SparkSession, feed_dir: str) -> Staged:
     """Staging of a whole feed folder with the cart lines pinned, so their
     JSON is parsed once for the header and item loads."""
-    key = ("staging", spark.sparkContext.applicationId, feed_dir)
+    key = ("staging", spark.sparkContext.applicationId, _stamp(spark, feed_dir))
     with _LOCK:
         if key in _BUILDS:
             return _BUILDS[key]

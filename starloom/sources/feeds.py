@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.functions.time import instant
 
 FEED_NAMES = ("product_feed", "user_feed", "cart_feed", "category_feed")
 
@@ -32,9 +33,9 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str,
 
 def restrict(df: DataFrame, after=None, until=None) -> DataFrame:
     if after is not None:
-        df = df.where(F.col("snapshot_ts") > F.lit(after).cast("timestamp_ntz"))
+        df = df.where(F.col("snapshot_ts") > instant(after))
     if until is not None:
-        df = df.where(F.col("snapshot_ts") <= F.lit(until).cast("timestamp_ntz"))
+        df = df.where(F.col("snapshot_ts") <= instant(until))
     return df
 
 

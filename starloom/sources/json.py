@@ -7,13 +7,17 @@ body is parsed on its own, so one malformed body never spoils its neighbours
 file as corrupt). Everything stays JVM-side.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def parse(text) -> Column:
-    """VARIANT of a JSON text, null when the text is null or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """VARIANT of a JSON text, null when the text is null or not valid JSON. The
+    parser stops after the first value, so a text that opens an array or object
+    must also end with one."""
+    body = F.col(text) if isinstance(text, str) else text
+    whole = ~body.rlike(r"^\s*[\[{]") | body.rlike(r"[\]}]\s*$")
+    return F.when(whole, F.try_parse_json(body))
 
 
 def kind(variant) -> Column:
@@ -36,23 +40,3 @@ def field(variant, name: str, ddl_type: str) -> Column:
     v = F.col(variant) if isinstance(variant, str) else variant
     return F.try_variant_get(v, f"$.{name}", ddl_type)
 
-
-def json_values(df: DataFrame, text: str, out: str, keep: list[str]) -> DataFrame:
-    """One row per element of a JSON array of scalar values held in ``text``
-    (for example a list of names), keeping repeats and order-free. A JSON null
-    element gives a null value; bodies that are null, invalid or not an array
-    give no rows."""
-    parsed = df.select(*keep, parse(text).alias("_v"))
-    arrays = parsed.where(kind("_v") == "ARRAY")
-    exploded = arrays.select(*keep, F.explode(elements("_v")).alias("_e"))
-    return exploded.select(*keep, F.try_variant_get("_e", "$", "string").alias(out))
-
-
-def json_records(df: DataFrame, text: str, schema: str, keep: list[str]) -> DataFrame:
-    """One row per element of a JSON array of objects held in ``text``, the
-    element parsed into ``schema`` (a DDL struct field list). Elements that are
-    not objects are dropped; use the cart staging for a quarantining variant."""
-    parsed = df.select(*keep, parse(text).alias("_v")).where(kind("_v") == "ARRAY")
-    exploded = parsed.select(*keep, F.explode(elements("_v")).alias("_e")).where(kind("_e") == "OBJECT")
-    fields = [f.strip().split() for f in schema.split(",")]
-    return exploded.select(*keep, *[field("_e", n, t).alias(n) for n, t in fields])

@@ -29,19 +29,19 @@ def test_daily_revenue(spark, data_dir, expected):
 
 
 def test_header_item_reconciliation(spark, data_dir, expected):
-    items = defaultdict(lambda: [0, None, Decimal(0)])
+    items = defaultdict(lambda: [0, 0, Decimal(0)])
     for i in expected["fact_cart_item"]:
         if i["cart_sk"] is None:
             continue
         it = items[i["cart_sk"]]
         it[0] += 1
         if i["quantity"] is not None:
-            it[1] = (it[1] or 0) + i["quantity"]
+            it[1] += i["quantity"]
         if i["total"] is not None:
             it[2] += i["total"]
     want = {}
     for h in expected["fact_cart"]:
-        n, units, value = items.get(h["cart_sk"], [0, None, Decimal(0)])
+        n, units, value = items.get(h["cart_sk"], [0, 0, Decimal(0)])
         gap = None if h["total_value"] is None else value - h["total_value"]
         want[h["cart_id"]] = (n, units, value, gap)
     got = {r["cart_id"]: (r["item_rows"], r["item_units"], r["item_value"], r["value_gap"])
