@@ -127,28 +127,39 @@ def _customer_headers(spark, feed_dir, need_date: bool = False) -> DataFrame:
     return h.where(F.col("cart_date").isNotNull()) if need_date else h
 
 
+def sales_by_version(w: wh.Warehouse) -> DataFrame:
+    """Carts, units, value, first and last cart date per customer version, with the
+    version's customer and address; null for carts without a known customer."""
+    per = w.fact_cart.groupBy("customer_sk").agg(
+        F.count(F.lit(1)).alias("carts"), F.sum("total_items").cast("bigint").alias("units"),
+        _sum_amount("total_value").alias("value"),
+        F.min("cart_date").alias("first_cart"), F.max("cart_date").alias("last_cart"))
+    return per.join(w.dim_customer.select("customer_sk", "customer_id", "full_address"), "customer_sk", "left")
+
+
+def _customer_sales(spark, feed_dir) -> DataFrame:
+    versions = sales_by_version(wh.build(spark, feed_dir).warehouse).where(F.col("customer_sk").isNotNull())
+    return versions.groupBy("customer_id").agg(
+        F.sum("carts").alias("carts"), F.sum("units").alias("units"), _sum_amount("value").alias("value"),
+        F.min("first_cart").alias("first_cart"), F.max("last_cart").alias("last_cart"))
+
+
 def top_customers_by_value(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
     """The k customers with the largest total cart value, ties kept."""
-    per = _customer_headers(spark, feed_dir).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("carts"), _sum_amount("total_value").alias("value"))
-    return top_k_with_ties(per, "value", k)
+    return top_k_with_ties(_customer_sales(spark, feed_dir).select("customer_id", "carts", "value"), "value", k)
 
 
 def customer_lifetime_value(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per customer: carts, units, value, average value, first and last cart."""
-    per = _customer_headers(spark, feed_dir).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("carts"), F.sum("total_items").cast("bigint").alias("units"),
-        _sum_amount("total_value").alias("value"),
-        F.min("cart_date").alias("first_cart"), F.max("cart_date").alias("last_cart"))
+    per = _customer_sales(spark, feed_dir)
     return per.select("customer_id", "carts", "units", "value",
                       _ratio4(F.col("value"), F.col("carts")).alias("avg_value"), "first_cart", "last_cart")
 
 
 def repeat_customer_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of customers with two or more loaded carts."""
-    per = _customer_headers(spark, feed_dir).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    agg = per.agg(F.count(F.lit(1)).alias("customers"),
-                  F.count(F.when(F.col("n") >= 2, 1)).alias("repeat_customers"))
+    agg = _customer_sales(spark, feed_dir).agg(
+        F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("carts") >= 2, 1)).alias("repeat_customers"))
     return agg.withColumn("rate", F.when(F.col("customers") > 0,
                                          F.col("repeat_customers") / F.col("customers")))
 
@@ -178,12 +189,10 @@ def new_vs_returning_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def units_by_city(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Carts, units and value per city of the linked customer version."""
-    h = _headers_with_customer(wh.build(spark, feed_dir))
     part = F.trim(F.split(F.col("full_address"), ",").getItem(2))
     city = F.when(part != "", part)
-    return h.groupBy(city.alias("city")).agg(
-        F.count(F.lit(1)).alias("carts"), F.sum("total_items").cast("bigint").alias("units"),
-        _sum_amount("total_value").alias("value"))
+    return sales_by_version(wh.build(spark, feed_dir).warehouse).groupBy(city.alias("city")).agg(
+        F.sum("carts").alias("carts"), F.sum("units").alias("units"), _sum_amount("value").alias("value"))
 
 
 def customers_without_carts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -224,35 +233,42 @@ def header_item_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- item reports
 
-def _star(spark, feed_dir) -> DataFrame:
-    return star_items(wh.build(spark, feed_dir, new_carts_only=True))
+def sales_by_product(w: wh.Warehouse, items: DataFrame, *by: str) -> DataFrame:
+    """Units, revenue and number of item rows per product (and ``by``), with the
+    product's id, title and category; null for items without a known product."""
+    per = items.groupBy("product_sk", *by).agg(
+        F.sum("quantity").cast("bigint").alias("units"), _sum_amount("total").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"))
+    prod = w.dim_product.select("product_sk", "product_id", "title", "category_sk")
+    cats = w.dim_category.select("category_sk", "category_name")
+    return per.join(prod, "product_sk", "left").join(cats, "category_sk", "left")
+
+
+def _product_sales(spark, feed_dir) -> DataFrame:
+    w = wh.build(spark, feed_dir, new_carts_only=True).warehouse
+    return sales_by_product(w, w.fact_cart_item)
 
 
 def revenue_by_category_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Item units, revenue and rows per category and cart month."""
-    s = _star(spark, feed_dir)
-    return s.groupBy("category_name", F.trunc("cart_date", "month").alias("month")).agg(
-        F.sum("quantity").cast("bigint").alias("units"), _sum_amount("line_total").alias("revenue"),
-        F.count(F.lit(1)).alias("lines"))
+    w = wh.build(spark, feed_dir, new_carts_only=True).warehouse
+    months = w.fact_cart.select("cart_sk", F.trunc("cart_date", "month").alias("month"))
+    s = sales_by_product(w, w.fact_cart_item.join(months, "cart_sk", "left"), "month")
+    return s.groupBy("category_name", "month").agg(
+        F.sum("units").alias("units"), _sum_amount("revenue").alias("revenue"), F.sum("lines").alias("lines"))
 
 
 def top_products_by_units(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
     """The k best-selling products by units, ties kept."""
-    w = wh.build(spark, feed_dir, new_carts_only=True).warehouse
-    s = _star(spark, feed_dir).where(F.col("product_id").isNotNull())
-    per = s.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"),
-                                      _sum_amount("line_total").alias("revenue"))
-    top = top_k_with_ties(per, "units", k)
-    titles = w.dim_product.select("product_id", "title")
-    return top.join(titles, "product_id", "left").select("product_id", "title", "units", "revenue", "rank")
+    per = _product_sales(spark, feed_dir).where(F.col("product_id").isNotNull())
+    return top_k_with_ties(per, "units", k).select("product_id", "title", "units", "revenue", "rank")
 
 
 def product_rank_within_category(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Products ranked by revenue inside their category. The window runs over
     one row per product (the catalogue), not over item rows."""
-    s = _star(spark, feed_dir).where(F.col("product_id").isNotNull())
-    per = s.groupBy("category_name", "product_id").agg(
-        F.sum(F.coalesce(F.col("line_total"), F.lit(0))).cast(AMOUNT).alias("revenue"))
+    per = _product_sales(spark, feed_dir).where(F.col("product_id").isNotNull()).select(
+        "category_name", "product_id", F.coalesce("revenue", F.lit(0)).cast(AMOUNT).alias("revenue"))
     cat = Window.partitionBy("category_name")
     ranked = per.withColumn("rank", F.dense_rank().over(cat.orderBy(F.col("revenue").desc())).cast("int"))
     total = F.sum("revenue").over(cat)
@@ -261,8 +277,7 @@ def product_rank_within_category(spark: SparkSession, feed_dir: str) -> DataFram
 
 def category_share_of_units(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each category's share of all units in the item fact."""
-    s = _star(spark, feed_dir)
-    per = s.groupBy("category_name").agg(F.sum("quantity").cast("bigint").alias("units"))
+    per = _product_sales(spark, feed_dir).groupBy("category_name").agg(F.sum("units").alias("units"))
     total = F.sum("units").over(Window.partitionBy(F.lit(1)))
     return per.withColumn("share", F.col("units") / total)
 
@@ -270,13 +285,13 @@ def category_share_of_units(spark: SparkSession, feed_dir: str) -> DataFrame:
 def products_never_sold(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Dimension products with no item row."""
     w = wh.build(spark, feed_dir, new_carts_only=True).warehouse
-    sold = _star(spark, feed_dir).where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    return w.dim_product.join(sold, "product_id", "left_anti").select("product_id", "title", "created_at")
+    sold = w.fact_cart_item.select("product_sk").distinct()
+    return w.dim_product.join(sold, "product_sk", "left_anti").select("product_id", "title", "created_at")
 
 
 def approx_distinct_products_per_category(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated distinct products sold per category."""
-    s = _star(spark, feed_dir).where(F.col("product_id").isNotNull())
+    s = _product_sales(spark, feed_dir).where(F.col("product_id").isNotNull())
     return distinct_estimate(s, ["category_name"], "product_id", "products_estimate")
 
 
