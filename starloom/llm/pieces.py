@@ -93,19 +93,25 @@ class PieceModel:
             way = score[:reach, :, j] + best[j - reach:j][::-1]
             back[j] = way.argmax(axis=0)
             best[j] = way.max(axis=0)
-        out = []
-        for w, word in enumerate(words):
-            ids, j = [], size
-            while j:
-                n = back[j, w]
-                i = piece[n, w, j]
-                if i >= 0:
-                    ids.append(i)
-                else:
-                    spelled = word[j - 1].replace(_OWN, _SPACE).encode()
-                    ids += [self.bytes.get(b, self.unknown) for b in reversed(spelled)]
-                j -= n + 1
-            out.append(np.array(ids[::-1], np.int32).tobytes())
+        # All words walk back together and fill their rows from the end; a character
+        # without a piece leaves its negative position.
+        ids, count = np.zeros((len(words), size), np.int32), np.zeros(len(words), np.int64)
+        row, j = np.arange(len(words)), np.full(len(words), size)
+        while len(row):
+            n = back[j, row]
+            found = piece[n, row, j]
+            count[row] += 1
+            ids[row, size - count[row]] = np.where(found >= 0, found, -j)
+            j = j - n - 1
+            row, j = row[j > 0], j[j > 0]
+        data, ends = ids.tobytes(), np.arange(1, len(words) + 1) * size * 4
+        out = [data[a:b] for a, b in zip((ends - count * 4).tolist(), ends.tolist())]
+        for w in np.flatnonzero((ids < 0).any(axis=1)).tolist():
+            spelled = []
+            for i in ids[w, size - count[w]:].tolist():
+                char = words[w][-i - 1].replace(_OWN, _SPACE).encode() if i < 0 else b""
+                spelled += [self.bytes.get(b, self.unknown) for b in char] if i < 0 else [i]
+            out[w] = np.array(spelled, np.int32).tobytes()
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
