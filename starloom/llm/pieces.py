@@ -1,14 +1,13 @@
-"""SentencePiece encoding and decoding with a Viterbi search over batches of words.
+"""SentencePiece encoding and decoding over batches of words.
 
 The vocabulary comes from a model file. Words of equal length advance together:
-hashes of all their substrings are looked up among the sorted hashes of the pieces,
-and at each position the best way there is chosen for all words at once. Characters
-without a piece are spelled in bytes, so decoding gives the text back.
-
-A piece's score is its own for unigram models. Merge-rank models hold the order of
-merges instead; there the score is the log-probability that Zipf's law gives to a
-piece of that rank. The segmentation is the most probable one, which can differ
-from the one that merging finds.
+hashes of their substrings are looked up among the sorted hashes of the pieces.
+Characters without a piece are spelled in bytes, so decoding gives the text back.
+
+The ids are those of the model's own encoder. Unigram models score their pieces, and
+a Viterbi search finds the best way through each word. Merge-rank models hold the
+order of merges instead: in each word the neighbours whose union has the lowest rank
+are joined, the first of equals, until no union is a piece.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _KEPT_WORDS = 1 << 18
 _PORTION = 1 << 18  # characters whose words are searched together
 _CELLS = 1 << 20
+_NEVER = np.iinfo(np.int32).max  # rank of a union that is no piece
+_LONG = 100  # characters from which a word is merged by itself, with a heap
 
 
 def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -58,13 +60,16 @@ class PieceModel:
             self.spelling[i] = bytes([byte])
         self.unknown = model.unk_id()
         scores = np.array([model.get_score(i) for i in normal])
-        if (scores[scores > -1e8] == np.round(scores[scores > -1e8])).all():
-            scores = -np.log(np.where(scores > -1e8, -scores, len(model)) + 2)
+        # Only ranks are whole numbers.
+        self.merges = bool((scores == np.round(scores)).all())
         self.longest = max(len(names[i]) for i in normal)
         hashes = np.array([self._hash(names[i]) for i in normal], np.uint64)
         order = np.argsort(hashes)
         self.keys, self.ids, self.scores = hashes[order], np.array(normal)[order], scores[order]
         self.spelled = float(self.scores.min() - 10)
+        if self.merges:
+            self.ranks = (-self.scores).astype(np.int32)
+            self.rank_of = {names[i]: int(-s) for i, s in zip(normal, scores)}
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -72,44 +77,109 @@ class PieceModel:
         codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.uint64)[None]
         return int(mix(_prefix_hashes(mix(codes))[:, -1] + np.uint64(len(piece)))[0])
 
-    def _search(self, words: list[str]) -> list[bytes]:
-        """Ids of words of one length."""
-        size = len(words[0])
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), size)
-        prefix, power = _prefix_hashes(mix(codes.astype(np.uint64))), np.ones(1, np.uint64)
+    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of hashes among the pieces, and which of them are pieces."""
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return at, self.keys[at] == key
+
+    def _best(self, prefix: np.ndarray, power: np.ndarray) -> np.ndarray:
+        """Where pieces begin on the best way through each word."""
+        count, size = prefix.shape[0], prefix.shape[1] - 1
         longest = min(self.longest, size)
-        score = np.full((longest, len(words), size + 1), -np.inf)
-        piece = np.full((longest, len(words), size + 1), -1, np.int32)
+        score = np.full((longest, count, size + 1), -np.inf)
         for n in range(1, longest + 1):
-            power = power * _BASE
-            key = mix(prefix[:, n:] - prefix[:, :-n] * power + np.uint64(n))
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            hit = self.keys[at] == key
+            at, hit = self._find(mix(prefix[:, n:] - prefix[:, :-n] * power[n] + np.uint64(n)))
             score[n - 1, :, n:] = np.where(hit, self.scores[at], self.spelled if n == 1 else -np.inf)
-            piece[n - 1, :, n:] = np.where(hit, self.ids[at], -1)
-        best, back = np.zeros((size + 1, len(words))), np.zeros((size + 1, len(words)), np.int64)
+        best, back = np.zeros((size + 1, count)), np.zeros((size + 1, count), np.int64)
         for j in range(1, size + 1):
             reach = min(longest, j)
             way = score[:reach, :, j] + best[j - reach:j][::-1]
             back[j] = way.argmax(axis=0)
             best[j] = way.max(axis=0)
-        # All words walk back together and fill their rows from the end; a character
-        # without a piece leaves its negative position.
-        ids, count = np.zeros((len(words), size), np.int32), np.zeros(len(words), np.int64)
-        row, j = np.arange(len(words)), np.full(len(words), size)
+        begins = np.zeros((count, size), bool)
+        row, j = np.arange(count), np.full(count, size)
         while len(row):
-            n = back[j, row]
-            found = piece[n, row, j]
-            count[row] += 1
-            ids[row, size - count[row]] = np.where(found >= 0, found, -j)
-            j = j - n - 1
+            j = j - back[j, row] - 1
+            begins[row, j] = True
             row, j = row[j > 0], j[j > 0]
-        data, ends = ids.tobytes(), np.arange(1, len(words) + 1) * size * 4
-        out = [data[a:b] for a, b in zip((ends - count * 4).tolist(), ends.tolist())]
-        for w in np.flatnonzero((ids < 0).any(axis=1)).tolist():
+        return begins
+
+    def _merged(self, prefix: np.ndarray, power: np.ndarray) -> np.ndarray:
+        """Where pieces begin after all merges; each round makes one in every word."""
+        count, size = prefix.shape[0], prefix.shape[1] - 1
+
+        def ranks(row, first, end):
+            n = end - first
+            at, hit = self._find(mix(prefix[row, end] - prefix[row, first] * power[n] + n.astype(np.uint64)))
+            return np.where(hit, self.ranks[at], _NEVER)
+
+        begins = np.ones((count, size), bool)
+        # By a piece's begin: its end, the begin of the one before, and the rank of
+        # its union with the next.
+        end, before = np.tile(np.arange(1, size + 2), (count, 1)), np.tile(np.arange(-1, size), (count, 1))
+        rank = np.full((count, size), _NEVER, np.int32)
+        if size > 1:
+            at, hit = self._find(mix(prefix[:, 2:] - prefix[:, :-2] * power[2] + np.uint64(2)))
+            rank[:, :-1] = np.where(hit, self.ranks[at], _NEVER)
+        row = np.arange(count)
+        while len(row):
+            first = rank[row].argmin(axis=1)
+            more = rank[row, first] < _NEVER
+            row, first = row[more], first[more]
+            second = end[row, first]
+            last = end[row, second]
+            begins[row, second], rank[row, second], rank[row, first] = False, _NEVER, _NEVER
+            end[row, first], before[row, last] = last, first
+            r = last < size
+            rank[row[r], first[r]] = ranks(row[r], first[r], end[row[r], last[r]])
+            left = before[row, first]
+            r = left >= 0
+            rank[row[r], left[r]] = ranks(row[r], left[r], last[r])
+        return begins
+
+    def _merged_long(self, word: str) -> np.ndarray:
+        """The same for one word, in time that hardly grows faster than its length."""
+        size, rank_of = len(word), self.rank_of
+        end, before, begins = list(range(1, size + 2)), list(range(-1, size)), np.ones((1, size), bool)
+        heap = [(rank_of[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in rank_of]
+        heapify(heap)
+        while heap:
+            _, first, last = heappop(heap)
+            second = end[first]
+            # Either piece may have been merged with another one since.
+            if not begins[0, first] or second >= size or end[second] != last:
+                continue
+            begins[0, second] = False
+            end[first], before[last] = last, first
+            for a, b in ((before[first], last), (first, end[last])):
+                if a >= 0 and b <= size and b - a <= self.longest and word[a:b] in rank_of:
+                    heappush(heap, (rank_of[word[a:b]], a, b))
+        return begins
+
+    def _search(self, words: list[str]) -> list[bytes]:
+        """Ids of words of one length."""
+        size = len(words[0])
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), size)
+        prefix = _prefix_hashes(mix(codes.astype(np.uint64)))
+        power = np.cumprod(np.append(np.uint64(1), np.full(size, _BASE)), dtype=np.uint64)
+        if not self.merges:
+            begins = self._best(prefix, power)
+        elif size < _LONG:
+            begins = self._merged(prefix, power)
+        else:
+            begins = np.concatenate([self._merged_long(w) for w in words])
+        row, first = np.nonzero(begins)
+        end = np.where(np.append(row[1:] != row[:-1], True), size, np.append(first[1:], 0))
+        n = end - first
+        at, hit = self._find(mix(prefix[row, end] - prefix[row, first] * power[n] + n.astype(np.uint64)))
+        # A character without a piece leaves its place, as a negative number.
+        ids = np.where(hit, self.ids[at], -1 - first).astype(np.int32)
+        data, ends = ids.tobytes(), np.cumsum(begins.sum(axis=1)).tolist()
+        out = [data[a * 4:b * 4] for a, b in zip([0, *ends], ends)]
+        for w in np.unique(row[~hit]).tolist():
             spelled = []
-            for i in ids[w, size - count[w]:].tolist():
-                char = words[w][-i - 1].replace(_OWN, _SPACE).encode() if i < 0 else b""
+            for i in np.frombuffer(out[w], np.int32).tolist():
+                char = words[w][-1 - i].replace(_OWN, _SPACE).encode() if i < 0 else b""
                 spelled += [self.bytes.get(b, self.unknown) for b in char] if i < 0 else [i]
             out[w] = np.array(spelled, np.int32).tobytes()
         return out
