@@ -3,11 +3,14 @@
 Texts are cut into sentences, each is normalised and looked up among the sentences
 of known licences, and the sequence of identifiers found is matched against
 ordered rules. A rule holds where its sentences follow one another, with nothing
-but unknown text between them.
+but unknown text between them. A colon or a wrapped line can cut a known sentence
+too, so it may also consist of several of the text's sentences.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +58,11 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"^\s*[0-9]+[.)]\s", ""), r"[^\p{L}\p{N}]+", " "))
 
 
+def _plain(sentence: str) -> str:
+    """What :func:`_normalised` makes of a known sentence."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+
+
 def recognise(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``sentence_ids``, the known sentences in order, and
     ``licences``, the names of all rules that hold, sorted; a rule that another one
@@ -62,11 +70,15 @@ def recognise(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null, empty and unlicensed texts get empty lists. Repeated rows stay; an empty
     table gives an empty result."""
-    known = F.create_map(*[x for k, all_ in SENTENCES.items() for s in all_ for x in (_normalised(F.lit(s)), F.lit(k))])
+    plain = {_plain(s): k for k, all_ in SENTENCES.items() for s in all_}
+    known = F.create_map(*[F.lit(x) for pair in plain.items() for x in pair])
+    # Whole sentences between bars; the longest known one that begins at a bar counts.
+    any_known = "|".join(s.replace(" ", "[ |]") for s in sorted(plain, key=len, reverse=True))
+    cut = F.filter(F.transform(F.split(F.col(text), _ENDS), _normalised), lambda s: s != "")
+    found = F.regexp_extract_all(F.concat(F.lit("|"), F.array_join(cut, "|"), F.lit("|")), F.lit(rf"(?<=\|)(?:{any_known})(?=\|)"), F.lit(0))
     # Every known sentence has one of these words; other texts need no cutting.
     hint = F.lower(F.col(text)).rlike("licen|permi|redistrib|rights|copyright|cc by|gnu")
-    ids = F.filter(F.transform(F.split(F.col(text), _ENDS), lambda s: F.get(F.array(known[_normalised(s)]), F.lit(0))),
-                   lambda k: k.isNotNull())
+    ids = F.transform(found, lambda s: known[F.replace(s, F.lit("|"), F.lit(" "))])
     others = [c for c in docs.columns if c not in ("sentence_ids", "licences")]
     rows = docs.select(*others, F.coalesce(F.when(hint, ids), F.expr("cast(array() as array<string>)")).alias("sentence_ids"))
     joined = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
