@@ -4,8 +4,11 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. A term can
 still reveal such an entity when it is gone: a name that stands beside one phone
 number again and again. How much it reveals is estimated from the corpus as the
 pointwise mutual information of term and entity, as a share of the entity's own
-information content: 1 means that the term occurs with this entity only. Terms over
-the upper threshold are removed, those over the lower one replaced by what they are.
+information content: 1 means that the term occurs with this entity only. Two texts
+that were written independently are enough to act on; as few texts can agree by
+chance, the estimate is smoothed by their number, which weighs less the more
+information the corpus gives an entity. Terms over the upper threshold are removed,
+those over the lower one replaced by what they are.
 
 All of it is DataFrame code without Python functions.
 """
@@ -32,17 +35,18 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 _TERM = r"\p{L}{3,}+"
 _CONTEXT = 80  # characters on each side of an entity in which terms count as near
+# Surroundings that agree in all hashes of a band are copies of each other: of those
+# with 85 % of their word triples in common nearly all do, of those with 10 % hardly any.
+_BANDS, _HASHES = 6, 3
 
 
 @dataclass(frozen=True)
 class Thresholds:
     """``remove`` and ``generalise``: least share of an entity's information that a
-    term must reveal; ``contexts``: different surroundings in which the two must
-    stand together, as fewer say nothing."""
+    term must reveal."""
 
     remove: float = 0.9
     generalise: float = 0.75
-    contexts: int = 4
 
 
 def _digits(value: Column) -> Column:
@@ -95,34 +99,59 @@ def _is_valid() -> Column:
     return valid
 
 
+def _terms_in(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _independent(near: DataFrame) -> DataFrame:
+    """``entity`` and ``around``, one for all surroundings of an entity that are
+    copies of each other but for a few words."""
+    words = F.regexp_extract_all(F.lower("around"), F.lit(r"\p{L}++"), F.lit(0))
+    triples = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))),
+                          lambda i: F.xxhash64(F.array_join(F.slice("words", i + 1, 3), " ")))
+    bands = [F.xxhash64(*[F.array_min(F.transform("triples", lambda x, k=k: F.xxhash64(x, F.lit(k))))
+                          for k in range(b * _HASHES, (b + 1) * _HASHES)]).alias(f"band{b}") for b in range(_BANDS)]
+    rows = near.withColumn("words", words).withColumn("triples", triples).select("entity", "around", *bands)
+    for b in range(_BANDS):
+        rows = rows.groupBy("entity", f"band{b}").agg(F.min(F.struct("around", *[f"band{k}" for k in range(b + 1, _BANDS)])).alias("first")
+                                                      ).select("entity", "first.*")
+    return rows
+
+
 def disclosing_terms(docs: DataFrame, text: str = "text", limits: Thresholds = Thresholds()) -> DataFrame:
     """``term`` (lower case), ``disclosure`` (the most that it reveals of an entity)
     and ``action`` (``remove`` or ``generalise``) over all of ``docs``. Copies of a
-    text, and an entity's equal surroundings, count once."""
-    texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-    near = (_with_matches(texts, "text").select(F.explode("_found").alias("m")).where(_is_valid())
-                 .select(F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity"),
+    text count once. A term must stand beside an entity in two texts whose surroundings
+    are no near copies of each other."""
+    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    near = (_with_matches(texts, "text").select("key", F.explode("_found").alias("m")).where(_is_valid())
+                 .select("key", F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity"),
                          F.concat_ws("\n", "m.left", "m.right").alias("around"))
-                 .distinct())
+                 # All that surrounds an entity in one text is one surrounding.
+                 .groupBy("entity", "key").agg(F.array_join(F.sort_array(F.collect_set("around")), "\n").alias("around"))
+                 .groupBy("entity", "around").agg(F.count(F.lit(1)).alias("texts")))
     near = stored(near, "surroundings")
-    pairs = (near.select("entity", F.explode(F.array_distinct(F.regexp_extract_all(
-                 F.lower("around"), F.lit(_TERM), F.lit(0)))).alias("term"))
-                 .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-                 .where(F.col("together") >= limits.contexts))
-    pairs = stored(pairs, "pairs")
-    terms = pairs.select("term").distinct()
+    apart = (_independent(near).select("entity", F.explode(_terms_in(F.col("around"))).alias("term"))
+                               .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("apart")).where("apart > 1"))
+    together = (near.select("entity", "texts", F.explode(_terms_in(F.col("around"))).alias("term"))
+                    .groupBy("entity", "term").agg(F.sum("texts").alias("together")))
+    pairs = stored(apart.join(together, ["entity", "term"]), "pairs")
     schema = "term string, disclosure double, action string"
     if pairs.isEmpty():
         return docs.sparkSession.createDataFrame([], schema)
-    distinct = texts.select(F.xxhash64("text").alias("key"), "text")
-    total = distinct.select("key").distinct().count()
-    words = distinct.select("key", F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    held = (words.join(sized(terms), "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts")))
-    entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("contexts"))
+    copies = stored(texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "copies")
+    total = copies.count()
+    # Each copy of a text counts as its part of one.
+    part = F.coalesce(1 / F.col("copies"), F.lit(1.0))
+    words = (texts.join(sized(copies.where("copies > 1")), "key", "left")
+                  .select(part.alias("part"), F.explode(_terms_in(F.col("text"))).alias("term")))
+    terms = stored(pairs.select("term").distinct(), "near-terms")
+    held = words.join(sized(terms), "term").groupBy("term").agg(F.round(F.sum("part")).alias("texts"))
+    entities = near.groupBy("entity").agg(F.sum("texts").alias("contexts"))
     # An entity that stands nearly everywhere has no information to reveal.
     content = F.log2(F.lit(float(total)) / F.col("contexts"))
-    shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("contexts") * F.greatest("texts", "together")))
+    sure = F.col("apart") / (F.col("apart") + 1)
+    shared = F.log2(sure * F.col("together") * F.lit(float(total)) / (F.col("contexts") * F.greatest("texts", "together")))
     most = (pairs.join(entities, "entity").join(held, "term").where(content > 1)
                  .groupBy("term").agg(F.max(shared / content).alias("disclosure")))
     return stored(most.where(F.col("disclosure") >= limits.generalise).select(
@@ -135,8 +164,7 @@ def _with_terms(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     if terms.isEmpty():
         return docs.withColumn("_terms", F.expr("cast(null as array<struct<term:string,action:string>>)"))
     keyed = docs.withColumn("_key", F.xxhash64(text))
-    found = (keyed.select("_key", F.explode(F.array_distinct(F.regexp_extract_all(
-                F.lower(text), F.lit(_TERM), F.lit(0)))).alias("term"))
+    found = (keyed.select("_key", F.explode(_terms_in(F.col(text))).alias("term"))
                   .join(sized(terms), "term").groupBy("_key").agg(F.sort_array(F.collect_set(F.struct("term", "action"))).alias("_terms")))
     return keyed.join(sized(stored(found, "found")), "_key", "left").drop("_key")
 

@@ -64,3 +64,22 @@ def test_terms_that_give_an_entity_away(spark):
     assert got[308] == "term:6:13" and got[20] == ""
     clean = {r["doc_id"]: r["text"] for r in sanitise(docs, terms).collect()}
     assert clean[308] == "Later , came home" and "[PHONE]" in clean[0] and "aphira" not in clean[0] and clean[20] == texts[20]
+
+
+def test_two_independent_texts_give_an_entity_away(spark):
+    # Invented names, numbers and sentences.
+    filler = [f"{a}{b}" for a in ("lor", "ips", "dol", "amet", "con") for b in ("em", "um", "or", "is", "ta", "no")]
+    rng = random.Random(8)
+    line = lambda: " ".join(rng.choice(filler) for _ in range(30))
+    texts = [f"{line()} Vexolin +1 (743) 555-3824 {line()}" for _ in range(2)]
+    texts += [f"{line()} Marbriet m.b@example.org {line()}" for _ in range(3)]
+    # One text in four versions, each with another word beside the address.
+    before, after = line(), line()
+    texts += [f"{before} {word} Tolquen 10.2.3.4 {after}" for word in filler[:4]]
+    texts += [f"{line()} 10.9.8.7 {line()} Sarquil 10.9.8.7 {line()}"]
+    texts += [line() for _ in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    terms = disclosing_terms(docs)
+    assert {r["term"]: r["action"] for r in terms.collect()} == {"vexolin": "remove", "marbriet": "remove"}
+    clean = {r["doc_id"]: r["text"] for r in sanitise(docs, terms).collect()}
+    assert not any("Vexolin" in t or "Marbriet" in t for t in clean.values()) and "Tolquen" in clean[5]
