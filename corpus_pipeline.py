@@ -30,11 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id. Of
-    rows that repeat an id, one stays."""
-    first = near_duplicates(docs, Similarity(words=5, percent=80)).where("doc_id = component_id").select("doc_id").distinct()
-    rest = docs.join(sized(stored(first, "kept")), "doc_id", "left_semi")
-    return rest.select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each near-duplicate class, the one with the smallest id; one
+    without an id only if no other has one. Rows count by their text: different texts
+    stay, also if they share an id or have none."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates(rows, Similarity(words=5, percent=80), doc_id="_row").select("_row", "component_id")
+    first = (classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+                    .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")))
+    kept = stored(first.select("first._row"), "kept")
+    return rows.join(sized(kept), "_row", "left_semi").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
