@@ -8,6 +8,10 @@ and what it has given after w windows is a closed formula. Every task can
 therefore place its documents by itself; carried deficits cross windows and
 partitions without a pass over them. When a queue runs dry, the others share its
 part (a new phase of the plan).
+
+Sources too small for a part of every window share one queue. In it, documents are
+ordered by the share of its credit at which their source has tokens to give: a
+source that gave a long document waits until the others have caught up.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from starloom.llm.storage import in_small_batches, sized, stored
 from starloom.llm.tokens import encoder
 
-# A source with less than this share of the tokens, or of four tokens a window,
+# A source with less than this share of the weights, or of four tokens a window,
 # joins the queue of small ones.
 LEAST_SHARE = 1 / 64
 _REST = -1
@@ -59,12 +63,30 @@ def given(windows, before: int, upto: int, size: int):
     return windows * size * upto // _PARTS - windows * size * before // _PARTS
 
 
-def plan_windows(tokens: dict[int, int], weights: dict[int, float], size: int) -> Plan:
-    """The phases for queues with so many ``tokens`` and target ``weights``."""
+def shared_steps(sources: list[tuple[float, int]]) -> list[tuple[int, float]]:
+    """(tokens, weight) of the shared queue, one step after another, for (weight,
+    tokens) of the sources in it: its weight falls as they run dry."""
+    steps, given_, time, gone = [], 0, 0.0, 0.0
+    active = sum(w for w, _ in sources)
+    for weight, tokens in sorted(sources, key=lambda s: s[1] / s[0]):
+        gone += active * (tokens / weight - time)
+        steps.append((round(gone) - given_, active))
+        given_, time, active = round(gone), tokens / weight, active - weight
+    if steps:
+        steps[-1] = (steps[-1][0] + sum(n for _, n in sources) - given_, steps[-1][1])
+    return steps
+
+
+def plan_windows(tokens: dict[int, int], weights: dict[int, float], size: int, steps: list[tuple[int, float]] = ()) -> Plan:
+    """The phases for queues with so many ``tokens`` and target ``weights``;
+    ``steps`` are those of the shared queue."""
     # At two tokens a window or more, rounding never takes tokens back.
     least = 2 * _PARTS // size
     left, used = {q: n for q, n in tokens.items() if n}, dict.fromkeys(tokens, 0)
     active, phases, first = sorted(left), [], 0
+    weights, steps = dict(weights), list(steps)
+    if steps:
+        left[_REST], weights[_REST] = steps.pop(0)
     while active:
         total, upto, bounds = sum(weights[q] for q in active), 0, {}
         for rest, q in zip(reversed(range(len(active))), active):
@@ -82,7 +104,12 @@ def plan_windows(tokens: dict[int, int], weights: dict[int, float], size: int) -
                 left[q] -= gone
                 used[q] += gone
         # The queue that is nearest its end can't fill its part of another window.
-        active.remove(min(active, key=lambda q: left[q] / (bounds[q][1] - bounds[q][0])))
+        ended = min(active, key=lambda q: left[q] / (bounds[q][1] - bounds[q][0]))
+        if ended == _REST and steps:
+            more, weights[_REST] = steps.pop(0)
+            left[_REST] += more
+        else:
+            active.remove(ended)
     last, at = {}, 0
     for q in sorted(tokens):
         last[q] = (used[q], at)
@@ -118,6 +145,25 @@ def pieces(plan: Plan, queue: int, start: int, count: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _shared_starts(encoded: DataFrame, begin: DataFrame, sources: DataFrame) -> DataFrame:
+    """``_start`` in the shared queue for each document of the sources in ``begin``."""
+    # Each source begins at another point of its first document, so that sources of
+    # one document are spread over the whole queue.
+    phase = F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) / (1 << 20)
+    turn = (F.col("_begin") + F.col("_before") + phase * F.col("_count")) / F.col("_weight")
+    order = ["_turn", "_source", "_part", "_before"]
+    rows = (encoded.select("_part", "_source", "_before", "_count").join(sized(begin), ["_part", "_source"])
+                   .join(sized(sources), "_source").select("_part", "_source", "_before", "_count", turn.alias("_turn")))
+    # Ranges of turns are numbered in order; running sums within each need no other.
+    ranges = stored(stored(rows, "turns").repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranges.groupBy("_range").agg(F.sum("_count").alias("n"))
+                     .select("_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("_within", F.coalesce(F.sum("_count").over(within), F.lit(0))).join(F.broadcast(offsets), "_range")
+                  .select("_part", "_source", "_before", (F.col("_offset") + F.col("_within")).alias("_start")))
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, doc_id: str = "doc_id", text: str = "text",
          source: str = "source", weights: dict[str, float] | None = None) -> DataFrame:
     """Cut all documents into pieces and give each its place in a sequence of
@@ -128,7 +174,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, doc_id:
 
     ``weights`` gives target proportions by source (1 for sources it doesn't
     name); by default each source's share of all tokens, so that every window
-    looks like the whole. Sources with under 1/64 of the tokens share one queue.
+    looks like the whole. Sources with under 1/64 of all weights get theirs over several
+    windows, in whole documents.
 
     A null text counts as empty and is packed as its end id; a null source is the
     source "". Repeated rows are packed each; other columns are not read; an empty
@@ -156,18 +203,34 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, doc_id:
                      .mapInArrow(encode, f"_part int, _doc {id_type}, _source string, _before bigint, _count bigint, _ids binary"),
                      "encoded")
     runs = stored(encoded.groupBy("_part", "_source").agg(F.sum("_count").alias("n")), "runs")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    large = sorted(r[0] for r in runs.groupBy("_source").agg(F.sum("n").alias("n"))
-                                     .where(F.col("n") >= max(LEAST_SHARE, 4 / size) * total).select("_source").collect()) if total else []
-    number = F.create_map(*[x for k, s in enumerate(large) for x in (F.lit(s), F.lit(k))]) if large else None
+    weight = F.col("_tokens").cast("double")
+    if weights:
+        named = F.create_map(*[F.lit(x) for s, w in weights.items() for x in (s, float(w))])
+        weight = F.greatest(F.coalesce(named[F.col("_source")], F.lit(1.0)), F.lit(1e-9))
+    elif weights is not None:
+        weight = F.lit(1.0)
+    sources = stored(runs.groupBy("_source").agg(F.sum("n").alias("_tokens")).withColumn("_weight", weight), "sources")
+    least = max(LEAST_SHARE, 4 / size) * (sources.agg(F.sum("_weight")).first()[0] or 0)
+    large = sorted(tuple(r) for r in sources.where(F.col("_weight") >= least).collect())
+    # Small sources that run dry at about the same time count as one here.
+    small = [(r["w"], r["n"]) for r in sources.where(F.col("_weight") < least)
+             .groupBy(F.floor(F.log2(F.col("_tokens") / F.col("_weight"))).alias("dry"))
+             .agg(F.sum("_weight").alias("w"), F.sum("_tokens").alias("n")).collect()]
+    tokens, targets = {k: n for k, (_, n, _) in enumerate(large)}, {k: w for k, (_, _, w) in enumerate(large)}
+    if small:
+        tokens[_REST] = sum(n for _, n in small)
+    plan = plan_windows(tokens, targets, size, shared_steps(small))
+    number = F.create_map(*[F.lit(x) for k, (s, _, _) in enumerate(large) for x in (s, k)]) if large else None
     queue = F.coalesce(number[F.col("_source")], F.lit(_REST)) if large else F.lit(_REST)
-    runs = runs.withColumn("_queue", queue)
-    tokens = {r[0]: r[1] for r in runs.groupBy("_queue").agg(F.sum("n")).collect()}
-    targets = dict(tokens) if weights is None else {q: weights.get(large[q], 1.0) if q != _REST else 1.0 for q in tokens}
-    plan = plan_windows(tokens, targets, size)
-    earlier = Window.partitionBy("_queue").orderBy("_part", "_source").rowsBetween(Window.unboundedPreceding, -1)
-    begin = stored(runs.select("_part", "_source", "_queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin")),
+    earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    begin = stored(runs.select("_part", "_source", queue.alias("_queue"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin")),
                    "queues")
+    placed = (encoded.join(sized(begin.where(F.col("_queue") != _REST)), ["_part", "_source"])
+                     .select("_doc", "_queue", (F.col("_begin") + F.col("_before")).alias("_start"), "_count", "_ids"))
+    if small:
+        starts = stored(_shared_starts(encoded, begin.where(F.col("_queue") == _REST), sources), "shared")
+        placed = placed.unionByName(encoded.join(sized(starts), ["_part", "_source", "_before"])
+                                           .select("_doc", F.lit(_REST).alias("_queue"), "_start", "_count", "_ids"))
 
     def place(batches):
         width = encoder(tokenizer).dtype
@@ -189,7 +252,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, doc_id:
                  batch.column("_count").take(at), pa.array(sequence), pa.array(offset)],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return (encoded.join(sized(begin), ["_part", "_source"])
-                   .select("_doc", "_queue", (F.col("_begin") + F.col("_before")).alias("_start"), "_count", "_ids")
-                   .mapInArrow(place, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, "
-                                      "sequence_id bigint, offset bigint"))
+    return placed.mapInArrow(place, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, "
+                                    "sequence_id bigint, offset bigint")

@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -61,6 +61,25 @@ def test_windows_hold_the_target_proportions():
         assert abs(share - 4096 * tokens[q] / sum(tokens.values())).max() < 2
 
 
+@pytest.mark.parametrize("weight", [None, 2.0, 40.0])
+def test_small_sources_keep_their_proportions(spark, weight):
+    rows = [(s * 8 + i, "one two three four five " * 5, f"s{s}") for s in range(200) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = pack(docs, tokenizer("word_bpe_49k.json"), 2, size=256, weights=weight and {"s5": weight}).collect()
+    windows = max(r["sequence_id"] for r in got) + 1
+    assert sum(r["length"] for r in got) > 256 * (windows - 1) > 100 * 256
+    early = Counter()
+    for r in got:
+        early[r["doc_id"] // 8] += r["length"] * (r["sequence_id"] < windows / 2) / r["doc_tokens"]
+    # Half of the eight documents of each source, but for one, lie in the first half.
+    assert all(3 <= early[s] <= 5 for s in range(200) if s != 5 or not weight)
+    # A raised source gives its tokens so many times faster, all but less than its
+    # part of one window.
+    times = weight or 1.0
+    late = sum(r["length"] for r in got if r["doc_id"] // 8 == 5 and r["sequence_id"] > windows / times + 4)
+    assert late <= 256 * times / (199 + times)
+
+
 def test_packing_nothing(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert pack(docs, tokenizer("word_bpe_49k.json"), 2).count() == 0
