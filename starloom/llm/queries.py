@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import disclosure, idplanes, language, licences, neighbours, packing, pieces, rules, warc
+from starloom.llm import disclosure, idplanes, language, licences, manifest, neighbours, packing, pieces, rules, warc
 from starloom.llm.ngramjoin import Similarity, near_duplicates
 from starloom.llm.storage import in_small_batches
 from starloom.session import scratch_path
@@ -97,3 +97,14 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("ids", pieces.encode(F.col("text"), model)))
     return rows.select("doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
                        (pieces.decode(F.col("ids"), model) == F.col("text")).alias("same"))
+
+
+def proved_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by source, against which each document is
+    checked; those with an even checksum of their id have lost their line breaks since."""
+    docs = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = docs.withColumn("leaf", manifest.digest(columns)).withColumn("found", manifest.digest(columns, text=text))
+    return manifest.verify(rows, "source", "doc_id")
