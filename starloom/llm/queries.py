@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import disclosure, idplanes, language, licences, manifest, neighbours, packing, pieces, rules, warc
+from starloom.llm import disclosure, idplanes, language, licences, manifest, neighbours, packing, pieces, ranked, rules, warc
 from starloom.llm.ngramjoin import Similarity, near_duplicates
 from starloom.llm.storage import in_small_batches
 from starloom.session import scratch_path
@@ -108,3 +108,8 @@ def proved_rows(spark: SparkSession, folder: str) -> DataFrame:
     text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     rows = docs.withColumn("leaf", manifest.digest(columns)).withColumn("found", manifest.digest(columns, text=text))
     return manifest.verify(rows, "source", "doc_id")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its terms."""
+    return ranked.search(_table(spark, folder, "documents"), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
