@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import disclosure, idplanes, language, licences, manifest, neighbours, packing, pieces, ranked, rules, warc
+from starloom.llm import (disclosure, idplanes, language, licences, manifest, neighbours, packing, pieces, ranked, repeats, rules,
+                          warc)
 from starloom.llm.ngramjoin import Similarity, near_duplicates
 from starloom.llm.storage import in_small_batches
 from starloom.session import scratch_path
@@ -113,3 +114,11 @@ def proved_rows(spark: SparkSession, folder: str) -> DataFrame:
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by its terms."""
     return ranked.search(_table(spark, folder, "documents"), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that the corpus
+    holds in more than one place."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
