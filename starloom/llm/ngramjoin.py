@@ -33,7 +33,8 @@ from starloom.llm.components import connected_components
 from starloom.llm.storage import in_small_batches, sized, stored
 from starloom.llm.textarrays import mix, shingle_sets
 
-_SETS = "_row_id {id}, _n bigint, _key bigint, _first int, _need int, _tokens array<bigint>"
+BLOCK_SETS = 1 << 14
+_SETS = "_row_id {id}, _print bigint, _n bigint, _key bigint, _first int, _need int, _tokens array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def set_key(tokens: np.ndarray) -> int:
 
 
 def _prefixes(like: Similarity):
-    """Arrow batches of (id, text) to one row per document with its set's size
+    """Arrow batches of (id, text, its hash) to one row per document with its set's size
     and key, and the shingles that can stand in its prefix. A set that the task
     has met before gets no shingles again."""
     def run(batches):
@@ -82,9 +83,9 @@ def _prefixes(like: Similarity):
             bounds = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             flat = np.concatenate([*tokens, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.int32()),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.int32()),
                  pa.array(needs, pa.int32()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))],
-                ["_row_id", "_n", "_key", "_first", "_need", "_tokens"])
+                ["_row_id", "_print", "_n", "_key", "_first", "_need", "_tokens"])
     return run
 
 
@@ -93,11 +94,13 @@ def _candidates(sets: DataFrame, like: Similarity) -> DataFrame:
     signed = F.lit(like.leading - (1 << 64) if like.leading >= 1 << 63 else like.leading)
     # Hashes are unsigned, columns are signed: flipping the top bit keeps the order.
     flip = F.lit(-(1 << 63))
-    posting = sets.select("_key", "_first", "_need", F.explode("_tokens").alias("token"))
+    # Most shingles are of one set only: nothing but the two hashes moves before they are gone.
+    posting = sets.select("_key", F.explode("_tokens").alias("token"))
     shared = posting.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     leading = F.col("token").bitwiseXOR(flip) < signed.bitwiseXOR(flip)
+    sizes = sets.where("_n > 0").select("_key", "_first", "_need").dropDuplicates(["_key"])
     met = (posting.join(shared, "token").repartition("_key").dropDuplicates(["_key", "token"])
-                  .withColumn("late", ~leading))
+                  .join(sizes, "_key").withColumn("late", ~leading))
     of_set = Window.partitionBy("_key")
     unique = F.col("_first") - F.sum(F.when(~F.col("late"), 1).otherwise(0)).over(of_set)
     place = F.row_number().over(of_set.orderBy("late", "df", "token"))
@@ -187,6 +190,12 @@ def _join_cluster(like: Similarity):
     return run
 
 
+def _weight(block_shingles: int):
+    """What a set counts for in a block. The work on short sets grows with the square of
+    their number, so a block takes :data:`BLOCK_SETS` at most."""
+    return F.greatest("_n", F.lit(block_shingles // BLOCK_SETS))
+
+
 def _links(texts: DataFrame, by: list[str], like: Similarity) -> DataFrame:
     return texts.groupBy(*by).applyInArrow(_join_cluster(like), "_key bigint, _class bigint")
 
@@ -198,24 +207,29 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), doc_id: st
     included. Other columns are not read.
 
     A null or wordless text has no shingles and is linked with nothing; its
-    component is its own id. Texts with equal sets are linked. Repeated rows stay
+    component is its own id. Texts with equal sets are linked. A null id is never
+    the smallest one; a class without any other has a null component. Repeated rows stay
     repeated; rows with one id and different texts count as different documents.
     An empty table gives an empty result. Sets are told apart by 64-bit hashes.
     ``block_shingles`` bounds what one task joins at once."""
     id_type = docs.schema[doc_id].dataType.simpleString()
-    read = in_small_batches(docs).select(F.col(doc_id).alias("_row_id"), F.col(text).alias("text"))
+    read = in_small_batches(docs).select(F.col(doc_id).alias("_row_id"), F.col(text).alias("text"),
+                                         F.xxhash64(text).alias("_print"))
     sets = stored(read.mapInArrow(_prefixes(like), _SETS.format(id=id_type)), "sets")
     clusters = _candidates(sets, like)
     # One document stands for each set.
     stands = (sets.join(clusters.withColumnRenamed("node", "_key"), "_key").groupBy("_key", "component")
-                  .agg(F.min_by("_row_id", "_row_id").alias("_row_id"), F.max("_n").alias("_n")))
+                  .agg(F.min(F.struct("_row_id", "_print")).alias("_one"), F.max("_n").alias("_n"))
+                  .select("_key", "component", "_n", F.col("_one._row_id").alias("_one_id"), F.col("_one._print").alias("_one_print")))
     stands = stored(stands, "clusters")
-    split = (stands.groupBy("component").agg(F.sum("_n").alias("_sum"))
+    split = (stands.groupBy("component").agg(F.sum(_weight(block_shingles)).alias("_sum"))
                    .select("component", F.ceil(F.col("_sum") / block_shingles).cast("int").alias("_blocks")))
     stands = stored(stands.join(split, "component")
                           .withColumn("_block", F.pmod(F.hash("_key"), F.col("_blocks"))), "blocks")
     # Large clusters are few: texts are read again only for the sets in clusters.
-    texts = read.join(sized(stands), "_row_id").select("_key", "component", "_block", "_blocks", "text")
+    # A text is known by its hash too, as ids may be shared or missing.
+    same = (F.col("_print") == F.col("_one_print")) & F.col("_row_id").eqNullSafe(F.col("_one_id"))
+    texts = read.join(sized(stands), same).select("_key", "component", "_block", "_blocks", "text")
     links = stored(_links(texts, ["component", "_block"], like), "classes")
     if not stands.where("_blocks > 1").isEmpty():
         links = links.unionByName(_across_blocks(texts, stands, links, like, block_shingles))
@@ -241,7 +255,7 @@ def _across_blocks(texts: DataFrame, stands: DataFrame, links: DataFrame, like:
     outside = stored(large.join(most, "component").where("_label != _most")
                           .select("_key", "component", "_n", "_blocks"), "outside")
     portions = outside.groupBy("component").agg(
-        F.ceil(F.sum("_n") / block_shingles).cast("int").alias("_portions"))
+        F.ceil(F.sum(_weight(block_shingles)) / block_shingles).cast("int").alias("_portions"))
     outside = outside.join(portions, "component").withColumn(
         "_portion", F.pmod(F.hash("_key", F.lit(1)), F.col("_portions")))
     wide = texts.where("_blocks > 1")

@@ -57,10 +57,16 @@ class Plan:
     first_last: int
 
 
+def _part(windows, parts: int, size: int):
+    """``windows * size * parts // _PARTS``, by steps that 64 bits hold as long as
+    they hold the number of tokens."""
+    return windows // _PARTS * size * parts + windows % _PARTS * size * parts // _PARTS
+
+
 def given(windows, before: int, upto: int, size: int):
     """Tokens that a queue has given after so many windows. The differences of two
     rounded running totals, so that all queues together fill each window."""
-    return windows * size * upto // _PARTS - windows * size * before // _PARTS
+    return _part(windows, upto, size) - _part(windows, before, size)
 
 
 def shared_steps(sources: list[tuple[float, int]]) -> list[tuple[int, float]]:
@@ -120,7 +126,7 @@ def plan_windows(tokens: dict[int, int], weights: dict[int, float], size: int, s
 def pieces(plan: Plan, queue: int, start: int, count: int) -> np.ndarray:
     """Rows (first token, length, sequence, offset) for the document that holds
     tokens ``start`` to ``start + count - 1`` of a queue."""
-    found, size = [], plan.size
+    found, size, start, count = [], plan.size, int(start), int(count)
     for phase in plan.phases:
         if queue not in phase.bounds:
             continue
@@ -134,7 +140,7 @@ def pieces(plan: Plan, queue: int, start: int, count: int) -> np.ndarray:
                       min(phase.windows, (high - used) * _PARTS // parts + 2) + 1)
         ends = used + given(w, before, upto, size)
         a, b = np.clip(ends[:-1], low, high), np.clip(ends[1:], low, high)
-        offset = (w[1:] * size * before // _PARTS - w[:-1] * size * before // _PARTS) + a - ends[:-1]
+        offset = _part(w[1:], before, size) - _part(w[:-1], before, size) + a - ends[:-1]
         found.append(np.stack([a - start, b - a, phase.first + w[:-1], offset], axis=1)[b > a])
     used, at = plan.last[queue]
     if start + count > used:

@@ -62,3 +62,12 @@ def test_repeated_ids_and_empty_table(spark):
     got = sorted(((r[0] or 0, r[1], r[2]) for r in near_duplicates(docs, Similarity(3, 90)).collect()), key=str)
     assert got == sorted([(7, 8, 3), (7, 8, 3), (7, 4, 7), (3, 8, 3), (0, 1, None)], key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_missing_id_keeps_no_text_apart(spark):
+    # Invented texts: the second lacks the last word of the first.
+    words = [f"w{i}" for i in range(61)]
+    rows = [(4, " ".join(words)), (None, " ".join(words[:-1])), (None, "quite another text of some words"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((tuple(r) for r in near_duplicates(docs, Similarity(3, 90)).collect()), key=str)
+    assert got == sorted([(4, 59, 4), (None, 58, 4), (None, 4, None), (9, 0, 9)], key=str)

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm.idplanes import PlaneFormat, from_planes, read_ids, to_planes, write_ids
-from starloom.llm.packing import given, pack, plan_windows
+from starloom.llm.packing import given, pack, pieces, plan_windows
 from starloom.session import scratch_path
 
 ROWS = [(i, None if i == 4 else f"text number {i} " * (i * 7 % 50), None if i % 9 == 0 else f"s{i % 3 * (i % 4)}", "x")
@@ -112,3 +112,13 @@ def test_storing_nothing(spark):
     folder = scratch_path(spark, "ids")
     write_ids(spark.createDataFrame([], SCHEMA), folder, tokenizer("byte_bpe_50k.json"))
     assert read_ids(spark, folder).count() == 0
+
+
+def test_documents_far_into_a_queue_get_all_their_pieces():
+    far = 20 * 10**12
+    for tokens in ({0: far + 10_000}, {0: far + 10_000, 1: far // 3}):
+        plan = plan_windows(tokens, {q: float(n) for q, n in tokens.items()}, 4096)
+        rows = pieces(plan, 0, np.int64(far), np.int64(10_000))
+        assert rows[:, 1].sum() == 10_000 and (rows[:, 1] > 0).all()
+        assert (rows[:, 0] == np.cumsum(rows[:, 1]) - rows[:, 1]).all()
+        assert (rows[:, 2:] >= 0).all() and (rows[:, 3] + rows[:, 1] <= 4096).all()
