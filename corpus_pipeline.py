@@ -24,21 +24,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the corpus's languages; texts without letters, and texts
-    that hardly share an n-gram with any language, go."""
-    found = language.identify(docs, language.fit_profiles(docs))
+    that hardly share an n-gram with any language, go. If no document names its language,
+    there is none to compare with, and all texts with a letter stay."""
+    profiles = language.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, profiles)
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.2)).select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest id; one
-    without an id only if no other has one. Rows count by their text: different texts
-    stay, also if they share an id or have none."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    classes = near_duplicates(rows, Similarity(words=5, percent=80), doc_id="_row").select("_row", "component_id")
-    first = (classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-                    .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")))
-    kept = stored(first.select("first._row"), "kept")
-    return rows.join(sized(kept), "_row", "left_semi").select(*docs.columns)
+    without an id only if no other has one. Rows count by their id and text: different
+    texts stay, also if they share an id or have none, and a repeated row stays once."""
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("print"))
+    rows = docs.withColumn("_row", row)
+    classes = near_duplicates(rows, Similarity(words=5, percent=80), doc_id="_row")
+    kept = stored(classes.where(F.col("_row") == F.col("component_id")).groupBy("_row")
+                         .agg(F.count(F.lit(1)).alias("_copies")), "kept")
+    once, more = kept.where("_copies = 1").select("_row"), kept.where("_copies > 1").select("_row")
+    found = rows.join(sized(once), "_row", "left_semi")
+    if not more.isEmpty():
+        found = found.unionByName(rows.join(sized(more), "_row", "left_semi").dropDuplicates(["_row"]))
+    return found.select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
