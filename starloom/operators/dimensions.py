@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import calendar_parts, normalize_key
-from starloom.operators.keys import assign_keys, max_key
+from starloom.operators.keys import keep_keys
 
 RUN = "run"
 
@@ -66,7 +66,7 @@ def _add_years(d: dt.date, years: int) -> dt.date:
 # ------------------------------------------------------- insert-only members
 
 def insert_only(source: DataFrame, existing: DataFrame | None, name: str, key: str,
-                created: str = "created_at", norm=normalize_key) -> DataFrame:
+                created: str = "created_at", norm=normalize_key, issued: DataFrame | None = None) -> DataFrame:
     """Insert-only dimension of names matched by ``norm``.
 
     ``source`` has columns ``run`` and ``name``. Each normalized name not yet
@@ -80,7 +80,8 @@ def insert_only(source: DataFrame, existing: DataFrame | None, name: str, key: s
     if existing is not None:
         held = existing.select(norm(F.col(name)).alias("_norm"))
         new = new.join(held, "_norm", "left_anti")
-    new = assign_keys(new.drop("_norm"), key, [created, name], offset=max_key(existing, key))
+    issued = issued and issued.select(norm(F.col(name)).alias("_norm"), key)
+    new = keep_keys(new, key, [created, name], existing, issued, ["_norm"])
     new = new.select(key, name, created)
     return new if existing is None else existing.select(key, name, created).unionByName(new)
 
@@ -91,12 +92,12 @@ def insert_only(source: DataFrame, existing: DataFrame | None, name: str, key: s
 class Type1Result:
     dimension: DataFrame   # the dimension after all runs
     changes: DataFrame     # one row per observation: key, run, status
-    history: DataFrame     # state intervals: key, sk, attributes, valid_from, valid_to
+    history: DataFrame     # state intervals: key, sk, created, attributes, valid_from, valid_to
 
 
 def type1(observations: DataFrame, existing: DataFrame | None, key: str, sk: str,
           fingerprint: str, attributes: list[str], created: str = "created_at",
-          updated: str = "updated_at") -> Type1Result:
+          updated: str = "updated_at", issued: DataFrame | None = None) -> Type1Result:
     """Type 1 maintenance over many runs.
 
     ``observations`` has one row per key and run (columns ``run``, ``key``,
@@ -131,12 +132,11 @@ def type1(observations: DataFrame, existing: DataFrame | None, key: str, sk: str
         F.max("_sk").alias("_sk"),
     )
     known = last.where(F.col("_sk").isNotNull()).withColumn(sk, F.col("_sk"))
-    fresh = assign_keys(last.where(F.col("_sk").isNull()), sk, [created, key],
-                        offset=max_key(existing, sk))
+    fresh = keep_keys(last.where(F.col("_sk").isNull()), sk, [created, key], existing, issued, [key])
     both = known.unionByName(fresh)
     dimension = both.select(sk, key, *[F.col(f"_last.{c}").alias(c) for c in values], created, updated)
 
-    keys = dimension.select(key, sk)
+    keys = dimension.select(key, sk, created)
     after = Window.partitionBy(key).orderBy(RUN)
     history = (events.select(key, RUN, *values)
                      .withColumn("valid_to", F.lead(RUN).over(after))
@@ -156,7 +156,7 @@ class Type2Result:
 
 def type2(observations: DataFrame, existing: DataFrame | None, key: str, sk: str,
           fingerprint: str, attributes: list[str], start: str = "start_date",
-          end: str = "end_date", current: str = "is_current") -> Type2Result:
+          end: str = "end_date", current: str = "is_current", issued: DataFrame | None = None) -> Type2Result:
     """Type 2 maintenance over many runs.
 
     ``observations`` has one row per key and run. A key with no current
@@ -198,8 +198,7 @@ def type2(observations: DataFrame, existing: DataFrame | None, key: str, sk: str
     chain = Window.partitionBy(key).orderBy(start)
     versions = opened.withColumn(end, F.lead(start).over(chain)).withColumn(current, F.col(end).isNull())
     known = versions.where(F.col("_sk").isNotNull()).withColumn(sk, F.col("_sk"))
-    fresh = assign_keys(versions.where(F.col("_sk").isNull()), sk, [start, key],
-                        offset=max_key(existing, sk))
+    fresh = keep_keys(versions.where(F.col("_sk").isNull()), sk, [start, key], existing, issued, [key, start])
     cols = [sk, key, *attributes, start, end, current, fingerprint]
     dimension = known.unionByName(fresh).select(*cols)
     if existing is not None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import assign_keys, first_per_key, max_key, salted_join, valid_at
+from starloom.operators.keys import assign_keys, first_per_key, keep_keys, max_key, salted_join, valid_at
 
 RUN = "run"
 PRICE = "decimal(18,4)"
@@ -42,7 +42,8 @@ def first_header(totals: DataFrame) -> DataFrame:
     return first_per_key(keyed, [RUN, "cart_id"], ["date", "user_id"])
 
 
-def load_headers(headers: DataFrame, existing: DataFrame | None, customers: DataFrame) -> DataFrame:
+def load_headers(headers: DataFrame, existing: DataFrame | None, customers: DataFrame,
+                 issued: DataFrame | None = None) -> DataFrame:
     """New header facts: each cart id without a header gets one from the
     first run in which it has a header group. The customer key is the version
     of the cart's user that is current right after that run's customer load,
@@ -64,7 +65,7 @@ def load_headers(headers: DataFrame, existing: DataFrame | None, customers: Data
         F.col("total_items").cast("int").alias("total_items"),
         F.col("total_value").cast(AMOUNT).alias("total_value"),
         "user_id", F.col(RUN).alias("loaded_at"))
-    return assign_keys(new, "cart_sk", ["loaded_at", "cart_id"], offset=max_key(existing, "cart_sk"))
+    return keep_keys(new, "cart_sk", ["loaded_at", "cart_id"], existing, issued, ["cart_id"])
 
 
 def product_state(lines: DataFrame, history: DataFrame) -> DataFrame:

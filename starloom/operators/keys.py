@@ -50,6 +50,19 @@ def assign_keys(df: DataFrame, key: str, order_by: list, offset: int = 0,
     return keyed.drop("_pos", "_part", "_start")
 
 
+def keep_keys(df: DataFrame, key: str, order_by: list, existing: DataFrame | None, issued: DataFrame | None,
+              natural: list[str]) -> DataFrame:
+    """Add ``key`` above those of ``existing``, as :func:`assign_keys` does; rows whose
+    ``natural`` key has one in ``issued`` get that one, and no other row does."""
+    if issued is None:
+        return assign_keys(df, key, order_by, offset=max_key(existing, key))
+    old = issued.select(*[F.col(c).alias(f"_old_{c}") for c in natural], F.col(key).alias(key))
+    same = [F.col(c) == F.col(f"_old_{c}") for c in natural]
+    marked = df.join(old, same, "left").drop(*[f"_old_{c}" for c in natural])
+    fresh = assign_keys(marked.where(F.col(key).isNull()).drop(key), key, order_by, offset=max_key(issued, key))
+    return marked.where(F.col(key).isNotNull()).unionByName(fresh)
+
+
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str],
                   descending: bool = False) -> DataFrame:
     """One row per ``keys``: the row smallest in ``order_by`` (ascending,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions import customer_attributes, customer_hash, normalize_key, product_hash
 from starloom.functions.text import CUSTOMER_TRACKED
+from starloom.functions.time import instant
 from starloom.operators import checks
 from starloom.operators.dimensions import RUN, conflicting_runs, insert_only, type1, type2
 from starloom.operators.facts import cart_totals, first_header, load_headers, load_items
@@ -64,13 +65,26 @@ class Applied:
     product_history: DataFrame    # product states with validity intervals
     failed_runs: DataFrame        # snapshot_ts, table: runs a conflict made fail
 
+    def added(self, since) -> dict[str, DataFrame]:
+        """The rows that runs from ``since`` on added to each table; for products, one
+        for each insert or overwrite."""
+        w, since = self.warehouse, instant(since)
+        products = self.product_history.withColumnRenamed("valid_from", "updated_at")
+        return {
+            "dim_category": w.dim_category.where(F.col("created_at") >= since),
+            "dim_customer": w.dim_customer.where(F.col("start_date") >= since),
+            "dim_product": products.where(F.col("updated_at") >= since),
+            "fact_cart": self.new_headers,
+            "fact_cart_item": self.new_items,
+        }
+
 
 # -------------------------------------------------------------- dimensions
 
-def category_dimension(staged_products: DataFrame, existing: DataFrame | None) -> DataFrame:
+def category_dimension(staged_products: DataFrame, existing: DataFrame | None, issued: DataFrame | None = None) -> DataFrame:
     """Insert-only category members from the staged products' categories."""
     source = staged_products.select(F.col(TS).alias(RUN), F.col("category").alias("category_name"))
-    return insert_only(source, existing, "category_name", "category_sk")
+    return insert_only(source, existing, "category_name", "category_sk", issued=issued)
 
 
 def product_fingerprint_rows(staged_products: DataFrame) -> DataFrame:
@@ -80,9 +94,10 @@ def product_fingerprint_rows(staged_products: DataFrame) -> DataFrame:
                            .withColumn("data_hash", product_hash()))
 
 
-def product_dimension(staged_products: DataFrame, categories: DataFrame, existing: DataFrame | None):
+def product_dimension(staged_products: DataFrame, categories: DataFrame, existing: DataFrame | None,
+                      issued: DataFrame | None = None):
     """Type 1 product dimension. Returns (result of :func:`type1`, changes
-    including skipped products, failed runs).
+    including skipped products and those of failed runs, failed runs).
 
     A run in which one id has two different staged rows fails and changes
     nothing. A product whose category matches no member (in practice: a null
@@ -102,8 +117,9 @@ def product_dimension(staged_products: DataFrame, categories: DataFrame, existin
         F.col("rating_count").cast("decimal(18,0)").alias("rating_count"), "category_sk")
     skipped = obs.where(~matched | F.col("category_sk").isNull()).select(
         F.col("id").alias("product_id"), RUN, F.lit("skipped").alias("status"))
-    result = type1(loadable, existing, "product_id", "product_sk", "data_hash", PRODUCT_ATTRIBUTES)
-    changes = result.changes.unionByName(skipped).distinct()
+    result = type1(loadable, existing, "product_id", "product_sk", "data_hash", PRODUCT_ATTRIBUTES, issued=issued)
+    lost = rows.join(failed, RUN, "left_semi").select(F.col("id").alias("product_id"), RUN, F.lit("failed").alias("status"))
+    changes = result.changes.unionByName(skipped).unionByName(lost).distinct()
     return result, changes, failed
 
 
@@ -116,35 +132,39 @@ def customer_rows(staged_users: DataFrame, null_safe: bool = False) -> DataFrame
     ).withColumn("data_hash", customer_hash(null_safe))
 
 
-def customer_dimension(staged_users: DataFrame, existing: DataFrame | None, null_safe: bool = False):
+def customer_dimension(staged_users: DataFrame, existing: DataFrame | None, null_safe: bool = False,
+                       issued: DataFrame | None = None):
     """Type 2 customer dimension. Returns (result of :func:`type2`, failed
     runs). A run in which one id has two different staged rows fails."""
     rows = staged_users.withColumnRenamed(TS, RUN)
     failed = conflicting_runs(rows, "id")
     obs = customer_rows(staged_users, null_safe).withColumnRenamed(TS, RUN).join(failed, RUN, "left_anti")
-    result = type2(obs, existing, "customer_id", "customer_sk", "data_hash", CUSTOMER_TRACKED)
+    result = type2(obs, existing, "customer_id", "customer_sk", "data_hash", CUSTOMER_TRACKED, issued=issued)
     return result, failed
 
 
 # ------------------------------------------------------------------- runs
 
 def apply_runs(staged: Staged, previous: Warehouse | None = None, new_carts_only: bool = False,
-               null_safe: bool = False) -> Applied:
+               null_safe: bool = False, issued: Warehouse | None = None) -> Applied:
     """Apply the staged snapshots to ``previous`` in snapshot order: category,
     customer and product dimensions, then headers and items. Each dimension
-    and fact is pinned once, since later steps and reports read it again."""
+    and fact is pinned once, since later steps and reports read it again. Members,
+    versions and headers that ``issued`` has keep their keys."""
     prev = previous
-    dim_category = pin(category_dimension(staged.products, prev and prev.dim_category))
-    customers, failed_c = customer_dimension(staged.users, prev and prev.dim_customer, null_safe)
+    dim_category = pin(category_dimension(staged.products, prev and prev.dim_category, issued and issued.dim_category))
+    customers, failed_c = customer_dimension(staged.users, prev and prev.dim_customer, null_safe,
+                                             issued and issued.dim_customer)
     dim_customer = pin(customers.dimension)
     products, product_changes, failed_p = product_dimension(
-        staged.products, dim_category, prev and prev.dim_product)
+        staged.products, dim_category, prev and prev.dim_product, issued and issued.dim_product)
     dim_product = pin(products.dimension.select(*schemas.columns(schemas.DIM_PRODUCT)))
     history = pin(products.history)
 
     lines = staged.carts.withColumnRenamed(TS, RUN)
     totals = cart_totals(lines, staged.products.withColumnRenamed(TS, RUN))
-    new_headers = pin(load_headers(first_header(totals), prev and prev.fact_cart, dim_customer)
+    new_headers = pin(load_headers(first_header(totals), prev and prev.fact_cart, dim_customer,
+                                   issued and issued.fact_cart)
                       .select(*schemas.columns(schemas.FACT_CART)))
     fact_cart = new_headers if prev is None else prev.fact_cart.unionByName(new_headers)
     new_items = pin(load_items(lines, fact_cart, history, prev and prev.fact_cart_item, new_carts_only)

@@ -109,7 +109,18 @@ def customer_attrs(u):
     return a
 
 
-def replay(feed_dir, new_carts_only=False):
+def conflicting(feed_dir):
+    """(snapshot, check, id) -> different rows of one product or user id in a snapshot."""
+    found = {}
+    for name, check in (("product_feed", "dim_product.product_id"), ("user_feed", "dim_customer.customer_id")):
+        for r in distinct(read(feed_dir, name)):
+            if r["id"] is not None:
+                key = r["snapshot_ts"], check, str(r["id"])
+                found[key] = found.get(key, 0) + 1
+    return {k: n for k, n in found.items() if n > 1}
+
+
+def replay(feed_dir, new_carts_only=False, leave_out=()):
     prods, users, carts = read(feed_dir, "product_feed"), read(feed_dir, "user_feed"), read(feed_dir, "cart_feed")
     by_snap = defaultdict(lambda: defaultdict(list))
     for name, rows in (("p", prods), ("u", users), ("c", carts)):
@@ -117,7 +128,7 @@ def replay(feed_dir, new_carts_only=False):
             by_snap[r["snapshot_ts"]][name].append(r)
     categories, customers, products, headers, items = {}, [], {}, {}, []
     customer_status, product_status = [], []
-    for s in sorted(by_snap):
+    for s in sorted(set(by_snap) - set(leave_out)):
         staged_p = [r for r in distinct(by_snap[s]["p"]) if r["id"] is not None]
         staged_u = [r for r in distinct(by_snap[s]["u"]) if r["id"] is not None]
         # categories
@@ -159,7 +170,9 @@ def replay(feed_dir, new_carts_only=False):
         counts = defaultdict(int)
         for p in staged_p:
             counts[p["id"]] += 1
-        if not any(v > 1 for v in counts.values()):
+        if any(v > 1 for v in counts.values()):
+            product_status += [(s, i, "failed") for i in counts]
+        else:
             inserted = []
             for p in staged_p:
                 if p["category"] is None or norm(p["category"]) not in categories:
