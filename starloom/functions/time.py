@@ -49,6 +49,12 @@ def instant(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one time without zone to another, with their fraction. Times are
+    subtracted as they are, so no session's time zone can change the result."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
 def date_key(d) -> Column:
     """Year, month and day as one number, such as 20260105."""
     day = F.col(d) if isinstance(d, str) else d

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.time import instant
+from starloom.functions.time import instant, seconds_between
 from starloom.functions import calendar_parts, is_weekend
 from starloom.operators.keys import first_per_key
 from starloom.operators.sequence import previous_in_group, top_k_with_ties
@@ -355,8 +355,7 @@ def customer_cart_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
     bucket = F.date_trunc("hour", F.col("cart_time"))
     seq = previous_in_group(firsts, "user_id", ["cart_time", "cart_id"], bucket, [])
     gaps = seq.where(F.col("previous_cart_id").isNotNull())
-    secs = F.floor((F.unix_micros(F.col("cart_time").cast("timestamp"))
-                    - F.unix_micros(F.col("previous_cart_time").cast("timestamp"))) / 1_000_000)
+    secs = F.floor(seconds_between(F.col("previous_cart_time"), F.col("cart_time")))
     return gaps.select("user_id", "cart_id", "previous_cart_id", secs.cast("bigint").alias("gap_seconds"))
 
 
@@ -365,8 +364,7 @@ def late_cart_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
     acc = accepted_cart_rows(Feeds.read(spark, feed_dir).carts).where(F.col("cart_time").isNotNull())
     firsts = first_per_key(acc.select(F.col("id").alias("cart_id"), TS, "cart_time"),
                            ["cart_id"], [TS, "cart_time"])
-    micros = (F.unix_micros(F.col(TS).cast("timestamp")) - F.unix_micros(F.col("cart_time").cast("timestamp")))
-    days = F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+    days = F.floor(seconds_between(F.col("cart_time"), F.col(TS)) / 86_400).cast("bigint")
     return firsts.groupBy(days.alias("delay_days")).agg(F.count(F.lit(1)).alias("carts"))
 
 

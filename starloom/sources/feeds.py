@@ -26,7 +26,9 @@ def feed_path(feed_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, feed_dir: str, name: str,
               after: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
     """One raw feed, typed by its schema, optionally limited to snapshots in
-    ``(after, until]``."""
+    ``(after, until]``. Sets how the session reads JSON with a repeated key: its last
+    value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(feed_dir, name))
     return restrict(df, after, until)
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 
 def parse(text) -> Column:
-    """VARIANT of a JSON text, null when the text is null or not valid JSON. The
-    parser stops after the first value, so a text that opens an array or object
-    must also end with one."""
+    """VARIANT of a JSON text, null when the text is null or not valid JSON as a whole.
+    The parser stops after the first value. What follows it shows once the text is put
+    into an array and into an object: no rest can be valid in both."""
     body = F.col(text) if isinstance(text, str) else text
-    whole = ~body.rlike(r"^\s*[\[{]") | body.rlike(r"[\]}]\s*$")
-    return F.when(whole, F.try_parse_json(body))
+    inside = [F.try_parse_json(F.concat(F.lit(a), body, F.lit(b))) for a, b in (("[", "]"), ('{"":', "}"))]
+    return F.when(inside[0].isNotNull() & inside[1].isNotNull(), F.try_parse_json(body))
 
 
 def kind(variant) -> Column:

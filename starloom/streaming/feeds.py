@@ -132,8 +132,8 @@ def customer_observations_stream(users: DataFrame) -> DataFrame:
         F.col("address.geolocation.lat").alias("address_geolocation_lat"),
         F.col("address.geolocation.long").alias("address_geolocation_long"))
     derived = flat.withColumns(customer_attributes()).withColumn("data_hash", customer_hash())
-    # The row fingerprint tells apart two different rows of one snapshot.
-    row = F.md5(F.to_json(F.struct(*[c for c in flat.columns if c != TS])))
+    # Tells apart two records of one snapshot that differ in what makes the customer.
+    row = F.md5(F.to_json(F.struct("full_name", "full_address", "geolocation", "data_hash")))
     return derived.groupBy(F.col("id").cast("string").alias("customer_id")).agg(
         F.collect_set(F.struct(TS, F.col("data_hash"), row.alias("row"))).alias("o"))
 

@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions.time import seconds_between
 from starloom.plans import staging
 from starloom.sources.feeds import Feeds
+from starloom.sources.json import parse
 from tests.replay import cart_lines, read
 
 
@@ -62,3 +64,21 @@ def test_category_bodies(spark):
     assert Counter(staged) == Counter(["Books", " books ", "Home Décor", None, "Books"])
     failed = {r["reason"] for r in staging.failed_category_polls(df).collect()}
     assert failed == {"not_array", "invalid_json", "null_body"}
+
+
+def test_only_whole_json_texts_are_valid(spark):
+    # Made up; the first of each pair of brackets is valid by itself.
+    valid = ['[1]', ' [ {"a": 1, "a": 2} ]\n', '{"b": "] ["}', '"x"', 'null', '[]']
+    invalid = ['[1] [2]', '[1], [2]', '[1]]', '[1]], [[2]', '[1], "": [2]', '{"a": 1}}', '[1', '1, 2', '', '[1]}', '[1] x']
+    texts = spark.createDataFrame([(t,) for t in [*valid, *invalid, None]], "body string")
+    got = {r[0] for r in texts.where(parse("body").isNotNull()).collect()}
+    assert got == set(valid)
+
+
+def test_time_between_carts_ignores_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:   # The clock there went forward in between.
+        row = spark.sql("select timestamp_ntz'2026-03-08 01:00:00' a, timestamp_ntz'2026-03-08 04:00:00.5' b")
+        assert float(row.select(seconds_between(F.col("a"), F.col("b"))).first()[0]) == 10_800.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
