@@ -14,7 +14,7 @@ snapshots in time order in one plan, so a full history replay, a single
 
 Layout:
 
-- ``sources``: reading feeds with explicit nested schemas, JSON bodies, HTTP fetch.
+- ``sources``: reading feeds with explicit nested schemas and JSON bodies.
 - ``functions``: column expressions (key normalization, fingerprints, time parsing).
 - ``operators``: generic DataFrame operators (flattening, keys, SCD, facts, checks, sketches).
 - ``plans``: the jobs and reports, each a function of ``(spark, feed_dir)``.

@@ -1,4 +1,4 @@
-"""Sources: typed feed readers, JSON body parsing and the HTTP fetch."""
+"""Sources: typed feed readers and JSON body parsing."""
 
 from starloom.sources.feeds import FEED_NAMES, Feeds, read_feed
 
