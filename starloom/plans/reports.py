@@ -17,9 +17,9 @@ from starloom.operators.sequence import previous_in_group, top_k_with_ties
 from starloom.operators.sketches import distinct_estimate, heavy_hitters, quantile_estimates
 from starloom.plans import warehouse as wh
 from starloom.plans.loads import _staged, _totals
-from starloom.plans.staging import accepted_cart_rows, stage_user_rows
+from starloom.plans.staging import accepted_cart_rows, stage_cart_lines, stage_user_rows
 from starloom.sources import json as js
-from starloom.sources.feeds import Feeds
+from starloom.sources.feeds import Feeds, read_feed
 
 TS = "snapshot_ts"
 AMOUNT = "decimal(38,4)"
@@ -320,7 +320,7 @@ def approx_cart_value_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame
 
 def approx_distinct_customers_per_day(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated distinct users with carts per cart date."""
-    lines = _staged(spark, feed_dir).carts.where(F.col("date").isNotNull())
+    lines = stage_cart_lines(read_feed(spark, feed_dir, "cart_feed")).where(F.col("date").isNotNull())
     est = distinct_estimate(lines.withColumn("cart_date", F.to_date("date")), ["cart_date"],
                             "user_id", "users_estimate")
     return est.where(F.col("users_estimate") > 0)
@@ -328,7 +328,7 @@ def approx_distinct_customers_per_day(spark: SparkSession, feed_dir: str) -> Dat
 
 def approx_top_products(spark: SparkSession, feed_dir: str, share: float = 0.01) -> DataFrame:
     """Products named by at least ``share`` of all staged lines."""
-    lines = _staged(spark, feed_dir).carts
+    lines = stage_cart_lines(read_feed(spark, feed_dir, "cart_feed"))
     return heavy_hitters(lines, "product_id", share, out="lines_estimate")
 
 

@@ -242,11 +242,11 @@ _LOCK = threading.Lock()
 
 
 def _stamp(spark: SparkSession, feed_dir: str) -> tuple:
-    """The folder with the rows and last change of each feed, so that new files are
-    seen. Reads no column."""
-    changed = [spark.read.parquet(feed_path(feed_dir, n)).agg(
-        F.count(F.lit(1)), F.max("_metadata.file_modification_time").cast("string")).first() for n in FEED_NAMES]
-    return feed_dir, tuple(tuple(r) for r in changed)
+    """The folder with a fingerprint of its feed files' names, sizes and times, so that
+    new files are seen. Looks at the files without opening any."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([feed_path(feed_dir, n) for n in FEED_NAMES]))
+    return feed_dir, *files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
 
 
 def build(spark: SparkSession, feed_dir: str, new_carts_only: bool = False) -> Applied:

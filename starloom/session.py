@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     # A repeated key in a JSON object keeps its last value, as JSON readers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state grows with the keys seen, so it is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -3,19 +3,21 @@ change events, and per-snapshot totals and orphan alerts.
 
 Each monitor is a checkpointed streaming query with an idempotent sink; its
 final result does not depend on how input is split into micro-batches or on
-arrival order. The ``(spark, feed_dir)`` functions run a monitor over all
+arrival order. State holds one small row for each key and snapshot, on disk where
+:func:`starloom.session.configure` was applied. The ``(spark, feed_dir)`` functions run a monitor over all
 files present and return its final result; the ``*_stream`` functions build
 the streaming query for deployment on a live feed folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import customer_attributes, customer_hash
 from starloom.operators.facts import cart_totals
+from starloom.operators.keys import first_per_key
 from starloom.plans.staging import (
     Staged,
     orphan_line_summary,
@@ -60,52 +62,41 @@ def streaming_new_carts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # --------------------------------------------------- units per cart date
 
-def first_copy_stream(carts: DataFrame) -> DataFrame:
-    """Per cart id, the distinct rows it was sent with (state bounded by the
-    snapshots that carried it); the first snapshot's rows are picked later."""
+def cart_copies_stream(carts: DataFrame) -> DataFrame:
+    """Per cart id and snapshot, the different rows it was sent with."""
     keyed = carts.where(F.col("id").isNotNull())
-    return keyed.groupBy(F.col("id").alias("cart_id")).agg(
-        F.collect_set(F.struct(TS, "userId", "date", "products")).alias("rows"))
+    return keyed.groupBy("id", TS).agg(F.collect_set(F.struct("userId", "date", "products")).alias("rows"))
 
 
 def streaming_daily_units(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Units and carts per cart date, each cart counted from its first copy."""
     base = scratch_path(spark, "daily-units")
-    run_available(first_copy_stream(sf_feed_stream(spark, feed_dir, "cart_feed")),
+    run_available(cart_copies_stream(sf_feed_stream(spark, feed_dir, "cart_feed")),
                   f"{base}/checkpoint", changelog_sink(f"{base}/out"))
-    latest = latest_per_key(spark, f"{base}/out", ["cart_id"],
-                            "cart_id bigint, rows array<struct<snapshot_ts: timestamp_ntz, userId: bigint, "
-                            "date: string, products: string>>")
-    rows = latest.select("cart_id", F.explode("rows").alias("r")).select(
-        F.col("cart_id").alias("id"), F.col("r.userId").alias("userId"), F.col("r.date").alias("date"),
-        F.col("r.products").alias("products"), F.col(f"r.{TS}").alias(TS))
-    first = rows.groupBy("id").agg(F.min(TS).alias(TS))
-    lines = stage_cart_lines(rows.join(first, ["id", TS]))
+    copies = latest_per_key(spark, f"{base}/out", ["id", TS],
+                            "id bigint, snapshot_ts timestamp_ntz, rows array<struct<userId: bigint, date: string, products: string>>")
+    first = first_per_key(copies, ["id"], [TS])
+    lines = stage_cart_lines(first.select("id", TS, F.inline("rows")))
     return lines.groupBy(F.to_date("date").alias("cart_date")).agg(
         F.sum("quantity").cast("bigint").alias("units"), F.count_distinct("cart_id").alias("carts"))
 
 
 # ------------------------------------------------------------ change events
 
-def _events_from_observations(obs: DataFrame, key: str, value: str) -> DataFrame:
-    """From per-key observation lists (``obs``: key, ``o`` array of
-    (ts, value)), one row per observation whose value differs from the
-    previous one's, nulls equal; snapshots with two different values are
-    skipped. The list of a key is bounded by the snapshots that carried it."""
-    exploded = obs.select(key, F.explode("o").alias("e")).select(
-        key, F.col(f"e.{TS}").alias(TS), F.col(f"e.{value}").alias(value))
-    distinct = exploded.distinct()
-    single = distinct.groupBy(key, TS).agg(F.count(F.lit(1)).alias("_n")).where("_n = 1").drop("_n")
-    kept = distinct.join(single, [key, TS])
-    from pyspark.sql import Window
+def _events(observed: DataFrame, key: str, value: str) -> DataFrame:
+    """Of one observation for each key and snapshot, the first of each key (``_first``)
+    and those whose value differs from the one before (``_prev``), nulls equal."""
     w = Window.partitionBy(key).orderBy(TS)
-    seq = kept.withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
-    return seq.where((F.col("_rn") == 1) | ~F.col(value).eqNullSafe(F.col("_prev")))
+    seq = observed.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    return seq.where(F.col("_first") | ~F.col(value).eqNullSafe(F.col("_prev")))
 
 
 def price_observations_stream(products: DataFrame) -> DataFrame:
+    """Per product and snapshot, its price and whether all its rows have that one."""
     keyed = products.where(F.col("id").isNotNull())
-    return keyed.groupBy("id").agg(F.collect_set(F.struct(TS, "price")).alias("o"))
+    least, most, priced = F.min("price"), F.max("price"), F.count("price")
+    same = (priced == 0) | (priced == F.count(F.lit(1))) & (least == most)
+    return keyed.groupBy("id", TS).agg(least.alias("price"), same.alias("same"))
 
 
 def streaming_price_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -113,17 +104,16 @@ def streaming_price_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     base = scratch_path(spark, "price-changes")
     run_available(price_observations_stream(sf_feed_stream(spark, feed_dir, "product_feed")),
                   f"{base}/checkpoint", changelog_sink(f"{base}/out"))
-    obs = latest_per_key(spark, f"{base}/out", ["id"],
-                         "id string, o array<struct<snapshot_ts: timestamp_ntz, price: double>>")
-    ev = _events_from_observations(obs, "id", "price").where(F.col("_rn") > 1)
-    pct = F.when(F.col("_prev").isNotNull() & F.col("price").isNotNull() & (F.col("_prev") != 0),
-                 (F.col("price") - F.col("_prev")) / F.col("_prev") * 100)
-    return ev.select(TS, "id", F.col("_prev").alias("old_price"), F.col("price").alias("new_price"),
-                     pct.alias("change_pct"))
+    observed = latest_per_key(spark, f"{base}/out", ["id", TS],
+                              "id string, snapshot_ts timestamp_ntz, price double, same boolean").where("same")
+    pct = F.when(F.col("_prev") != 0, (F.col("price") - F.col("_prev")) / F.col("_prev") * 100)
+    return _events(observed, "id", "price").where(~F.col("_first")).select(
+        TS, "id", F.col("_prev").alias("old_price"), F.col("price").alias("new_price"), pct.alias("change_pct"))
 
 
 def customer_observations_stream(users: DataFrame) -> DataFrame:
-    """Per customer, its distinct (snapshot, fingerprint, row) observations."""
+    """Per customer and snapshot, its fingerprint and whether all its rows agree in
+    what makes the customer."""
     flat = users.where(F.col("id").isNotNull()).select(
         TS, F.col("id"), F.col("email"), F.col("username"), F.col("password"), F.col("phone"),
         F.col("name.firstname").alias("name_first"), F.col("name.lastname").alias("name_last"),
@@ -132,10 +122,9 @@ def customer_observations_stream(users: DataFrame) -> DataFrame:
         F.col("address.geolocation.lat").alias("address_geolocation_lat"),
         F.col("address.geolocation.long").alias("address_geolocation_long"))
     derived = flat.withColumns(customer_attributes()).withColumn("data_hash", customer_hash())
-    # Tells apart two records of one snapshot that differ in what makes the customer.
     row = F.md5(F.to_json(F.struct("full_name", "full_address", "geolocation", "data_hash")))
-    return derived.groupBy(F.col("id").cast("string").alias("customer_id")).agg(
-        F.collect_set(F.struct(TS, F.col("data_hash"), row.alias("row"))).alias("o"))
+    return derived.groupBy(F.col("id").cast("string").alias("customer_id"), TS).agg(
+        F.min("data_hash").alias("data_hash"), (F.min(row) == F.max(row)).alias("same"))
 
 
 def streaming_customer_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -143,21 +132,11 @@ def streaming_customer_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     base = scratch_path(spark, "customer-changes")
     run_available(customer_observations_stream(sf_feed_stream(spark, feed_dir, "user_feed")),
                   f"{base}/checkpoint", changelog_sink(f"{base}/out"))
-    obs = latest_per_key(spark, f"{base}/out", ["customer_id"],
-                         "customer_id string, o array<struct<snapshot_ts: timestamp_ntz, "
-                         "data_hash: string, row: string>>")
-    rows = obs.select("customer_id", F.explode("o").alias("e")).select(
-        "customer_id", F.col(f"e.{TS}").alias(TS), F.col("e.data_hash").alias("data_hash"),
-        F.col("e.row").alias("row"))
-    single = (rows.groupBy("customer_id", TS).agg(F.count_distinct("row").alias("_n"))
-              .where("_n = 1").drop("_n"))
-    kept = rows.join(single, ["customer_id", TS]).select("customer_id", TS, "data_hash").distinct()
-    packed = kept.groupBy("customer_id").agg(F.collect_list(F.struct(TS, "data_hash")).alias("o"))
-    ev = _events_from_observations(packed, "customer_id", "data_hash")
-    event = F.when(F.col("_rn") == 1, F.lit("insert")).otherwise(F.lit("update"))
-    return ev.select(TS, "customer_id", event.alias("event"),
-                     F.when(F.col("_rn") > 1, F.col("_prev")).alias("old_hash"),
-                     F.col("data_hash").alias("new_hash"))
+    observed = latest_per_key(spark, f"{base}/out", ["customer_id", TS],
+                              "customer_id string, snapshot_ts timestamp_ntz, data_hash string, same boolean").where("same")
+    event = F.when(F.col("_first"), F.lit("insert")).otherwise(F.lit("update"))
+    return _events(observed, "customer_id", "data_hash").select(
+        TS, "customer_id", event.alias("event"), F.col("_prev").alias("old_hash"), F.col("data_hash").alias("new_hash"))
 
 
 # ----------------------------------------------- per-snapshot recomputation
