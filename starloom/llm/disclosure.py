@@ -34,6 +34,8 @@ PATTERNS = {
 }
 KINDS = tuple(PATTERNS)
 _TERM = r"\p{L}{3,}+"
+# The word in what replaces personal data; it is no term of the text.
+_PLACEHOLDER = rf"(?<=\[)(?-i:{'|'.join(KINDS).upper()}|TERM)\]"
 _CONTEXT = 80  # characters on each side of an entity in which terms count as near
 # Surroundings that agree in all hashes of a band are copies of each other: of those
 # with 85 % of their word triples in common nearly all do, of those with 10 % hardly any.
@@ -208,7 +210,10 @@ def sanitise(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame
     """``docs`` with all personal data in ``text`` replaced by its kind, such as
     ``[EMAIL]``, and ``terms`` by ``[TERM]`` or nothing, as their action says.
     Other columns, their order, null texts and repeated rows stay as they are."""
-    rows = _with_terms(docs, text, terms)
+    # Numbered names, so that no column can clash with those of the steps below.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    rows, text = docs.toDF(*names), names[docs.columns.index(text)]
+    rows = _with_terms(rows, text, terms)
 
     def without(kind: str) -> Column:
         return F.array_join(F.transform(_parts(F.col(text), PATTERNS[kind]), lambda x: F.concat(
@@ -218,6 +223,6 @@ def sanitise(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame
     for kind in ("email", "phone", "card", "ip", "phone", "card"):
         rows = rows.withColumn(text, F.when(_present(F.col(text), kind), without(kind)).otherwise(F.col(text)))
     clean = F.aggregate("_terms", F.col(text), lambda t, x: F.regexp_replace(
-        t, F.concat(F.lit(r"(?iu)(?<!\p{L})"), x["term"], F.lit(r"(?!\p{L})")),
+        t, F.concat(F.lit(rf"(?iu)(?<!\p{{L}})(?!{_PLACEHOLDER})"), x["term"], F.lit(r"(?!\p{L})")),
         F.when(x["action"] == "remove", "").otherwise("[TERM]")))
-    return rows.withColumn(text, F.coalesce(clean, F.col(text))).select(*docs.columns)
+    return rows.withColumn(text, F.coalesce(clean, F.col(text))).select(*names).toDF(*docs.columns)

@@ -83,3 +83,13 @@ def test_two_independent_texts_give_an_entity_away(spark):
     assert {r["term"]: r["action"] for r in terms.collect()} == {"vexolin": "remove", "marbriet": "remove"}
     clean = {r["doc_id"]: r["text"] for r in sanitise(docs, terms).collect()}
     assert not any("Vexolin" in t or "Marbriet" in t for t in clean.values()) and "Tolquen" in clean[5]
+
+
+def test_placeholders_and_clashing_columns_stay(spark):
+    # Invented address and terms.
+    docs = spark.createDataFrame([("Phone me: +1 (743) 555-3824, or a@b.org by email", 1, "x"), (None, 2, None)],
+                                 "text string, _terms int, _key string")
+    terms = spark.createDataFrame([("phone", 1.0, "remove"), ("email", 0.8, "generalise")], "term string, disclosure double, action string")
+    got = sanitise(docs, terms)
+    assert got.columns == docs.columns
+    assert {tuple(r) for r in got.collect()} == {(" me: [PHONE], or [EMAIL] by [TERM]", 1, "x"), (None, 2, None)}
