@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.store import KEY_FORMAT, read_stored
 from starloom.session import scratch_path
+from starloom.streaming.sources import stored_table
 
 TS = "snapshot_ts"
 MESSAGES = "arrived_at timestamp_ntz, feed string, snapshot_ts timestamp_ntz, body string"
@@ -61,6 +62,6 @@ def store_late_messages(messages: DataFrame, closings: DataFrame, output: str) -
 
 def late_feed_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Messages of all feeds that came after their snapshot was applied."""
-    messages = spark.readStream.schema(MESSAGES).option("pathGlobFilter", "feed_messages.parquet").parquet(feed_dir)
+    messages = spark.readStream.schema(MESSAGES).parquet(stored_table(feed_dir, "feed_messages"))
     return store_late_messages(messages, spark.read.parquet(f"{feed_dir}/snapshot_closings.parquet"),
                                scratch_path(spark, "late-messages"))

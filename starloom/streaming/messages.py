@@ -23,6 +23,7 @@ from starloom.session import pin, scratch_path
 from starloom.sources import json as js
 from starloom.sources.feeds import FEED_NAMES, Feeds
 from starloom.streaming.late import MESSAGES, applied_times
+from starloom.streaming.sources import stored_table
 
 TS = "snapshot_ts"
 SET_ASIDE = "set_aside"
@@ -96,7 +97,7 @@ def apply_late_records(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rows and value of each warehouse table as the messages in time leave it, and after
     late messages were applied in their own snapshots."""
     output = scratch_path(spark, "messages")
-    stream = spark.readStream.schema(MESSAGES).option("pathGlobFilter", "feed_messages.parquet").parquet(feed_dir)
+    stream = spark.readStream.schema(MESSAGES).parquet(stored_table(feed_dir, "feed_messages"))
     land_messages(stream, spark.read.parquet(f"{feed_dir}/snapshot_closings.parquet"), output)
     before = profile(apply_messages(spark, output, late=False).state())
     return compared(before, profile(apply_messages(spark, output, late=True).state()))

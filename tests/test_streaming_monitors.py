@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import loads, staging
 from starloom.sources.feeds import Feeds
 from starloom.streaming import feeds as monitors
+from starloom.streaming import late
 
 
 def bag(df, cols=None):
@@ -51,3 +54,25 @@ def test_daily_units_equal_batch(spark, data_dir):
     want = lines.groupBy(F.to_date("date").alias("cart_date")).agg(
         F.sum("quantity").cast("bigint").alias("units"), F.count_distinct("cart_id").alias("carts"))
     assert bag(monitors.streaming_daily_units(spark, d)) == bag(want)
+
+
+@pytest.fixture(scope="module")
+def split_feeds(data_dir, tmp_path_factory):
+    """The odd feeds with each table stored as a folder of files."""
+    folder = tmp_path_factory.mktemp("split")
+    for name in ("product_feed", "user_feed", "cart_feed", "feed_messages", "snapshot_closings"):
+        rows = pq.read_table(f"{data_dir}/odd/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            step = len(rows) // 3 + 1
+            pq.write_table(rows.slice(part * step, step), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("monitor", [
+    monitors.streaming_cart_totals_by_snapshot,
+    late.late_feed_rows,
+], ids=lambda m: m.__name__)
+def test_a_table_may_be_a_folder_of_files(spark, data_dir, split_feeds, monitor):
+    found = bag(monitor(spark, split_feeds))
+    assert found and found == bag(monitor(spark, f"{data_dir}/odd"))
