@@ -76,6 +76,7 @@ def split_feeds(data_dir, tmp_path_factory):
     monitors.streaming_daily_units,
     monitors.streaming_new_carts,
     monitors.streaming_orphan_alerts,
+    monitors.streaming_price_changes,
 ], ids=lambda m: m.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, data_dir, split_feeds, monitor):
     found = bag(monitor(spark, split_feeds))
