@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import number_text, parse_feed_time
 from starloom.operators.dimensions import date_spine, load_calendar
+from starloom.operators.facts import load_headers
 from starloom.operators.keys import assign_keys, first_per_key
 from starloom.operators.sequence import previous_in_group, top_k_with_ties
 from starloom.operators.shape import flatten
@@ -107,3 +108,18 @@ def test_salted_join_equals_plain_join(spark):
     got = salted_join(big, small, "k", "kk", "left", share=0.05, salts=8)
     want = big.join(small, big.k == small.kk, "left")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_cart_groups_are_computed_once_for_the_header_load(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        seen.add(1)
+        return value
+    groups = spark.range(50).select(
+        F.lit("2026-01-05").cast("timestamp_ntz").alias("run"), F.col("id").alias("cart_id"), (F.col("id") % 3).alias("user_id"),
+        F.lit(None).cast("date").alias("cart_date"), counted("id").alias("total_items"), F.lit(1).alias("total_value"))
+    customers = spark.createDataFrame([], "customer_id string, customer_sk bigint, start_date timestamp_ntz, end_date timestamp_ntz")
+    assert load_headers(groups, None, customers).count() == 50
+    assert seen.value == 50
