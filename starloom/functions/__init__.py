@@ -4,6 +4,7 @@ expressions, so they run inside whole-stage code generation."""
 from starloom.functions.text import (
     customer_attributes,
     customer_hash,
+    exact_number,
     normalize_key,
     number_text,
     product_hash,
@@ -14,6 +15,7 @@ __all__ = [
     "calendar_parts",
     "customer_attributes",
     "customer_hash",
+    "exact_number",
     "is_weekend",
     "normalize_key",
     "number_text",

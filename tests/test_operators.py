@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.functions import number_text, parse_feed_time
+from starloom.functions import exact_number, number_text, parse_feed_time
 from starloom.operators.dimensions import date_spine, load_calendar
-from starloom.operators.facts import load_headers
+from starloom.operators.facts import cart_totals, first_header, load_headers
 from starloom.operators.keys import assign_keys, first_per_key
 from starloom.operators.sequence import previous_in_group, top_k_with_ties
 from starloom.operators.shape import flatten
@@ -123,3 +123,18 @@ def test_cart_groups_are_computed_once_for_the_header_load(spark):
     customers = spark.createDataFrame([], "customer_id string, customer_sk bigint, start_date timestamp_ntz, end_date timestamp_ntz")
     assert load_headers(groups, None, customers).count() == 50
     assert seen.value == 50
+
+
+def test_exact_numbers_are_texts_as_spark_writes_them(spark):
+    texts = ["7", "-7", "0", "007", " 7", "7.0", "+7", "-0", "", "x", None, "9223372036854775807", "9223372036854775808"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", exact_number("t").alias("n")).collect()
+    assert {r["t"]: r["n"] for r in found if r["n"] is not None} == {"7": 7, "-7": -7, "0": 0, "9223372036854775807": 2**63 - 1}
+
+
+def test_header_groups_are_moved_to_their_cart_once(spark):
+    lines = spark.createDataFrame([], "run timestamp_ntz, cart_id bigint, user_id bigint, date timestamp_ntz, product_id bigint, quantity bigint")
+    products = spark.createDataFrame([], "run timestamp_ntz, id string, price double")
+    firsts = first_per_key(first_header(cart_totals(lines, products)), ["cart_id"], ["run"])
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(cart_id" in step for step in plan.splitlines()) == 1
+    assert "Exchange hashpartitioning(run" not in plan.split("Join")[0]
