@@ -1,11 +1,16 @@
 """Warehouse reports against aggregates of the row-by-row replay."""
 
+import itertools
+import re
 from collections import defaultdict
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
+from starloom import schemas
 from starloom.plans import reports
+from starloom.plans.warehouse import Warehouse
 from tests.replay import replay
 
 
@@ -143,3 +148,14 @@ def test_customer_lifetime_value(spark, data_dir, expected):
     got = {r["customer_id"]: (r["carts"], r["value"]) for r in
            reports.customer_lifetime_value(spark, f"{data_dir}/sf0.001").collect()}
     assert got == {c: (len(hs), sum((h["total_value"] or 0) for h in hs)) for c, hs in per.items()}
+
+
+def test_items_are_not_gathered_by_customer(spark):
+    """A shared account can own a large share of all items, so customers join headers first."""
+    tables = {name: spark.createDataFrame([], ddl) for name, ddl in schemas.WAREHOUSE.items()}
+    view = reports.star_items(SimpleNamespace(warehouse=Warehouse(**tables)))
+    plan = view._jdf.queryExecution().analyzed().toString().splitlines()
+    at = next(i for i, step in enumerate(plan) if "Join" in step and "customer_sk" in step)
+    depth = re.search(r"\w", plan[at]).start()
+    below = list(itertools.takewhile(lambda step: re.search(r"\w", step).start() > depth, plan[at + 1:]))
+    assert below and not any("quantity" in step for step in below)
