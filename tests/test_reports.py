@@ -159,3 +159,8 @@ def test_items_are_not_gathered_by_customer(spark):
     depth = re.search(r"\w", plan[at]).start()
     below = list(itertools.takewhile(lambda step: re.search(r"\w", step).start() > depth, plan[at + 1:]))
     assert below and not any("quantity" in step for step in below)
+
+
+def test_resent_carts_are_compared_without_copies_of_their_rows(spark, data_dir):
+    plan = reports.cart_resends(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange") == 1
