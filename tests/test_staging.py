@@ -82,3 +82,9 @@ def test_time_between_carts_ignores_the_session_zone(spark):
         assert float(row.select(seconds_between(F.col("a"), F.col("b"))).first()[0]) == 10_800.5
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_good_carts_are_left_out_before_repeated_ones_are_dropped(spark):
+    carts = spark.createDataFrame([], "id bigint, userId bigint, date string, products string, snapshot_ts timestamp_ntz")
+    plan = staging.reject_cart_rows(carts)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("exists(" in below for below in plan.split("Aggregate")[1:])
