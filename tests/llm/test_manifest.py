@@ -68,3 +68,17 @@ def test_every_row_is_proved_as_by_a_plain_tree(spark, rows):
     found = verify(docs.withColumn("leaf", digest(COLUMNS)).withColumn("found", digest(COLUMNS, text=text)),
                    "source", "doc_id")
     assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+
+
+def test_only_one_row_for_each_band_of_leaves_climbs(spark, monkeypatch):
+    sql, climbing = type(spark).sql, []
+
+    def counted(self, query, *args, **tables):
+        climbing.append(tables["starts"].count())
+        return sql(self, query, *args, **tables)
+
+    monkeypatch.setattr(type(spark), "sql", counted)
+    docs = spark.createDataFrame(made_up({"a": 100, "b": 9}), "doc_id bigint, source string, text string")
+    rows = docs.withColumn("leaf", digest(COLUMNS)).withColumn("found", F.col("leaf"))
+    assert verify(rows, "source", "doc_id").where("verified").count() == 109
+    assert climbing == [5]
