@@ -1,11 +1,13 @@
 """Removed repeats against a count of all strings of all texts, made up here."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from starloom.llm import repeats
+from starloom.llm import repeats, suffixes
 
 
 def brute_force(texts, length):
@@ -48,3 +50,14 @@ def test_what_is_left_equals_a_count(spark, length):
 
 def test_an_empty_table_gives_nothing(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_text_that_is_sorted_at_once_fits_a_small_worker():
+    # Made-up bytes, as many as one portion holds.
+    text = np.random.default_rng(1).integers(97, 123, repeats.SORTED_BYTES, np.uint8)
+    text[-1] = suffixes.END
+    tracemalloc.start()
+    suffixes.repeated(text, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 350 << 20
