@@ -2,11 +2,11 @@
 
 
 import pytest
-from starloom.plans import reports
+from starloom.plans import reports, segments
 from starloom.plans import warehouse as wh
 
 @pytest.mark.parametrize("report", [
-    reports.cohort_retention])
+    reports.cohort_retention, segments.customer_segments])
 def test_reports_on_headers_load_no_items(spark, data_dir, monkeypatch, report):
     def stop(*_):
         raise AssertionError("items are loaded")
