@@ -6,7 +6,7 @@ from starloom.plans import reports, segments
 from starloom.plans import warehouse as wh
 
 @pytest.mark.parametrize("report", [
-    reports.cohort_retention, segments.customer_segments, reports.weekend_vs_weekday_sales])
+    reports.cohort_retention, reports.customers_without_carts, reports.weekend_vs_weekday_sales, segments.customer_segments])
 def test_reports_on_headers_load_no_items(spark, data_dir, monkeypatch, report):
     def stop(*_):
         raise AssertionError("items are loaded")
