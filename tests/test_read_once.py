@@ -13,3 +13,8 @@ def test_reports_on_headers_load_no_items(spark, data_dir, monkeypatch, report):
     monkeypatch.setattr(wh, "load_items", stop)
     monkeypatch.setattr(wh, "_BUILDS", {})
     assert report(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_guest_share_counts_carts_without_repeating_rows(spark, data_dir):
+    share = reports.guest_checkout_share(spark, f"{data_dir}/sf0.001")
+    assert "Expand" not in share._jdf.queryExecution().optimizedPlan().toString()
