@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.facts import AMOUNT, PRICE
 from starloom.plans.staging import stage_cart_lines
+from starloom.session import pin
 from starloom.sources.feeds import read_feed
 
 TS = "snapshot_ts"
@@ -29,15 +30,17 @@ def value_at_order_time(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     ``lines`` are staged cart lines, ``products`` product records. A line counts as priced
     if it has a quantity and both prices; repeated lines and quantities below 1 count too."""
-    first = lines.groupBy("cart_id").agg(F.min(TS).alias("first"))
-    own = (lines.join(first, "cart_id").where(F.col(TS) == F.col("first"))
+    # A window, not a join with each cart's first snapshot, which would stage all lines twice.
+    first = F.min(TS).over(Window.partitionBy("cart_id"))
+    own = (lines.withColumn("first", first).where(F.col(TS) == F.col("first"))
                 .select("cart_id", TS, "date", "quantity", F.col("product_id").cast("string").alias("pid")))
     prices = products.where("id is not null").groupBy(TS, F.col("id").alias("pid")).agg(F.min(F.col("price").cast(PRICE)).alias("price"))
     # Prices change with snapshots only: the last one before a cart stands for its time.
     # One value for each snapshot reaches the driver.
     polls = [r[0] for r in prices.select(TS).distinct().orderBy(TS).collect()]
     known = F.array(*[F.lit(str(p)).cast("timestamp_ntz") for p in polls]).cast("array<timestamp_ntz>")
-    own = own.withColumn("at", F.array_max(F.filter(known, lambda p: p <= F.col("date"))))
+    # Read twice below, while staging it parses all carts.
+    own = pin(own.withColumn("at", F.array_max(F.filter(known, lambda p: p <= F.col("date")))).drop("date"))
     then = _prices_at(prices, own.where("pid is not null and at is not null").select("pid", "at").distinct())
     priced = own.join(prices, [TS, "pid"], "left").join(then, ["pid", "at"], "left")
     counts = F.col("quantity").isNotNull() & F.col("price").isNotNull() & F.col("order_price").isNotNull()
