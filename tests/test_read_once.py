@@ -1,13 +1,15 @@
 """Reports read their input once, and load no table that they don't need."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import reports, segments
+from starloom.plans import reports, segments, staging
 from starloom.plans import warehouse as wh
 from starloom.plans.orders import value_at_order_time
+from starloom.sources.feeds import Feeds
 
 MONDAY = dt.datetime(2026, 1, 5)
 
@@ -46,3 +48,11 @@ def test_order_values_stage_lines_once(spark):
     found = {r["cart_id"]: (r["lines"], float(r["order_value"])) for r in value_at_order_time(lines, products).collect()}
     assert found == {1: (1, 3.0), 2: (1, 1.5)}
     assert reads.value == 3
+
+
+def test_quality_report_reads_each_feed_once(spark, data_dir):
+    feeds = Feeds.read(spark, f"{data_dir}/sf0.001")
+    carts, reads = counted(spark, feeds.carts)
+    staged = staging.Staged.from_feeds(feeds)
+    staging.quality_report(replace(feeds, carts=carts), staged).collect()
+    assert reads.value == feeds.carts.count()
